@@ -106,6 +106,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
+def read_as_stored(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read one stored table with the schema its files carry, to inspect drift."""
+    return spark.read.parquet(table_path(tables_dir, name))
+
+
+def orders_as_stored(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_as_stored(spark, tables_dir, "order_feed")
+
+
 def orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "order_feed")
 
