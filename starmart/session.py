@@ -4,7 +4,8 @@
 session time zone, adaptive query execution with skew-join splitting, and
 partition coalescing. ``work_root`` names the shared folder for intermediate
 and published tables: the ``spark.starmart.warehouse.dir`` setting when present,
-else a ``starmart`` folder under the cluster's ``spark.checkpoint.dir``.
+else a ``starmart`` folder under the cluster's ``spark.checkpoint.dir``, else
+one under the catalog's warehouse.
 """
 
 from __future__ import annotations
@@ -43,18 +44,17 @@ def build_session(app_name: str = "starmart", master: str | None = None, **conf:
 def work_root(spark: SparkSession) -> str:
     """Shared folder for intermediate and published tables.
 
-    Raises when neither the warehouse setting nor ``spark.checkpoint.dir`` is
-    set: a machine-local fallback would silently break on a cluster.
+    Falls back to a ``starmart`` folder in the catalog's warehouse
+    (``spark.sql.warehouse.dir``), the one other location a cluster shares.
     """
     root = spark.conf.get(WAREHOUSE_CONF, None)
     if root:
         return root.rstrip("/")
     checkpoint = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not checkpoint:
-        raise RuntimeError(
-            f"set {WAREHOUSE_CONF} or spark.checkpoint.dir to a folder shared by the cluster"
-        )
-    return checkpoint.rstrip("/") + "/starmart"
+    if checkpoint:
+        return checkpoint.rstrip("/") + "/starmart"
+    # The catalog's warehouse is the remaining cluster-wide location.
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/starmart"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

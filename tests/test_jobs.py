@@ -6,7 +6,7 @@ import pytest
 
 from conftest import duck, tables_dir
 from compare import assert_same_rows
-from starmart.plans import checks, feed_jobs, history_jobs
+from starmart.plans import checks, feed_jobs, history_jobs, reconcile
 
 CASES = [
     (checks.check_non_negative, checks.CHECK_NON_NEGATIVE_SQL),
@@ -43,3 +43,12 @@ CASES = [
 def test_matches_statement(spark, folder, job, sql):
     data = tables_dir(folder)
     assert_same_rows(job(spark, data), duck(data), sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", [(reconcile.kpi_parity, reconcile.KPI_PARITY_SQL),
+                                     (reconcile.cube_parity_report, reconcile.CUBE_PARITY_REPORT_SQL)],
+                         ids=["kpi_parity", "cube_parity_report"])
+def test_reconciliation(spark, folder, job, sql):
+    data = tables_dir(folder)
+    assert_same_rows(job(spark, data), duck(data), sql)
