@@ -55,9 +55,15 @@ def trailing_sums(daily: DataFrame, as_of: DataFrame, days: int = TRAILING_DAYS)
 
 def kpi_parity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trailing 365-day row margin against each reported trailing figure."""
-    facts = order_facts(spark, tables_dir, product=True).filter(F.col("order_date").isNotNull())
+    facts = order_facts(spark, tables_dir, product=True)
+    return kpi_parity_of(spark, facts, feeds.legacy_kpis(spark, tables_dir))
+
+
+def kpi_parity_of(spark: SparkSession, facts: DataFrame, legacy: DataFrame) -> DataFrame:
+    """Parity of a fact (``order_date``, ``gross_margin``) with reported trailing figures."""
+    facts = facts.filter(F.col("order_date").isNotNull())
     daily = facts.groupBy("order_date").agg(F.sum("gross_margin").alias("value"))
-    legacy = feeds.legacy_kpis(spark, tables_dir).filter(F.col("kpi_name") == "trailing_margin_365")
+    legacy = legacy.filter(F.col("kpi_name") == "trailing_margin_365")
     as_of = legacy.select("kpi_id", F.col("period_date").alias("as_of"), F.col("value").alias("other"))
     out = trailing_sums(daily, as_of)
     return _verdict(out, "kpi", "other").select("kpi_id", "as_of", "kpi", "other", "rel_diff", "passed")
