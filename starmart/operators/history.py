@@ -116,28 +116,34 @@ def scd2_merge(history: DataFrame, incoming: DataFrame, key: str, attrib_cols: S
     version untouched; a new key opens a version; a current key missing from
     the snapshot is closed. Closed versions pass through. The output has the
     history's columns; incoming columns it lacks are dropped, and history
-    columns the snapshot lacks are null in new versions. Duplicate keys in the
-    snapshot are rejected by the caller's one-record-per-key selection.
+    columns the snapshot lacks are null in new versions. The snapshot must
+    hold one record per key.
+
+    The history is scanned once: it is full-outer-joined to the snapshot on
+    the key and ``is_current``, so closed versions never match and come out
+    as they went in. Each joined row then emits its old version (kept or
+    closed) and/or its new version. Because the history appears once in the
+    plan, merges can be chained without the plan growing exponentially.
     """
     cols = history.columns
     value_cols = [c for c in cols if c not in (key, *HISTORY_COLUMNS, sk_name)]
-    closed = history.filter(~F.col("is_current"))
-    live = history.filter(F.col("is_current"))
-    inc = ensure_columns(incoming, {c: history.schema[c].dataType for c in value_cols})
-    inc = inc.select(key, *value_cols)
-    diff = snapshot_diff(live, inc, [key])
-    is_change = changed(attrib_cols)
+    inc = ensure_columns(incoming, {c: history.schema[c].dataType for c in value_cols}).select(key, *value_cols)
+    left = history.select(F.col(key).alias("_lk"), *[F.col(c).alias(c + "_cur") for c in cols if c != key],
+                          F.lit(True).alias("_in_left"))
+    right = inc.select(F.col(key).alias("_rk"), *[F.col(c).alias(c + "_new") for c in value_cols],
+                       F.lit(True).alias("_in_right"))
+    cond = F.col("_lk").eqNullSafe(F.col("_rk")) & F.col("is_current_cur")
+    joined = left.join(right, cond, "full")
+    has_left, has_right = F.col("_in_left").isNotNull(), F.col("_in_right").isNotNull()
+    live = has_left & F.col("is_current_cur")
+    is_change = has_left & has_right & changed(attrib_cols)
+    close_old = live & (~has_right | is_change)
+    open_new = has_right & (~has_left | is_change)
     at_ts = at.cast("timestamp")
 
-    # Each key emits up to two rows: its old version (kept or closed) and its
-    # new version (opened); the branches are expressed as nullable structs.
-    keep_old = F.col("presence") != "right_only"
-    close_old = (F.col("presence") == "left_only") | ((F.col("presence") == "both") & is_change)
-    open_new = (F.col("presence") == "right_only") | ((F.col("presence") == "both") & is_change)
-
     def old_field(c: str) -> Column:
         if c == key:
-            return F.col(key)
+            return F.col("_lk")
         if c == "is_current":
             return F.when(close_old, F.lit(False)).otherwise(F.col("is_current_cur"))
         if c == "end_date":
@@ -146,9 +152,9 @@ def scd2_merge(history: DataFrame, incoming: DataFrame, key: str, attrib_cols: S
 
     def new_field(c: str) -> Column:
         if c == key:
-            return F.col(key)
+            return F.col("_rk")
         if c == sk_name:
-            return F.col(key).cast(history.schema[c].dataType)
+            return F.col("_rk").cast(history.schema[c].dataType)
         if c == "is_current":
             return F.lit(True)
         if c == "effective_date":
@@ -157,11 +163,10 @@ def scd2_merge(history: DataFrame, incoming: DataFrame, key: str, attrib_cols: S
             return F.lit(None).cast("timestamp")
         return F.col(c + "_new")
 
-    old_row = F.when(keep_old, F.struct(*[old_field(c).alias(c) for c in cols]))
+    old_row = F.when(has_left, F.struct(*[old_field(c).alias(c) for c in cols]))
     new_row = F.when(open_new, F.struct(*[new_field(c).alias(c) for c in cols]))
-    emitted = diff.select(F.explode(F.filter(F.array(old_row, new_row), lambda r: r.isNotNull())).alias("_v"))
-    live_out = emitted.select("_v.*")
-    return closed.select(*cols).unionByName(live_out)
+    emitted = joined.select(F.explode(F.filter(F.array(old_row, new_row), lambda r: r.isNotNull())).alias("_v"))
+    return emitted.select("_v.*")
 
 
 def _snapshot_calendar(snapshots: DataFrame) -> DataFrame:

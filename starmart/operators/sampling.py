@@ -32,10 +32,11 @@ def hash_order(key: str, seed: int):
 def exact_sample(df: DataFrame, key: str, frac: float, seed: int) -> DataFrame:
     """Exactly ``round(frac * n)`` rows of ``df`` (one row per ``key``), repeatably."""
     keyed = df.withColumn("_h", hash_order(key, seed)).withColumn(
-        "_b", F.shiftrightunsigned(F.col("_h") + F.lit(-(2**63)), 64 - BUCKET_BITS)
+        "_b", F.shiftrightunsigned(F.col("_h").bitwiseXOR(F.lit(-(2**63))), 64 - BUCKET_BITS)
     )
-    # _h - 2^63 in two's complement flips the sign bit, so the unsigned top bits
-    # grow with the signed hash: bucket order is hash order.
+    # Flipping the sign bit maps signed hash order onto unsigned order, so the
+    # top bits taken as an unsigned number grow with the hash: bucket order is
+    # hash order.
     counts = keyed.groupBy("_b").agg(F.count(F.lit(1)).alias("_n")).collect()
     n = sum(r["_n"] for r in counts)
     k = sample_size(n, frac)
