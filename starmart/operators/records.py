@@ -108,3 +108,18 @@ def customer_lookup(customer_feed: DataFrame, run_date_upto=None) -> DataFrame:
     return current_customers(customer_feed, run_date_upto).select(
         "customer_id", "region", vip_flag("is_vip").alias("is_vip")
     )
+
+
+def merge_by_key(target: DataFrame | None, updates: DataFrame, key: str, precedence: Sequence[str]) -> DataFrame:
+    """Upsert ``updates`` into ``target``: per key, the row that sorts last by ``precedence``.
+
+    On a precedence tie the update wins, so re-applying rows that produced
+    the target changes nothing, and applying updates in several batches gives
+    the same result as applying them at once. One shuffle on the key.
+    """
+    if target is None:
+        return latest_per_key(updates, key, precedence)
+    both = target.select(*updates.columns).withColumn("_incoming", F.lit(0)).unionByName(
+        updates.withColumn("_incoming", F.lit(1))
+    )
+    return latest_per_key(both, key, [*precedence, "_incoming"]).drop("_incoming")

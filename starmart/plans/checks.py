@@ -16,6 +16,7 @@ from starmart.functions.dates import strict_date
 from starmart.operators import quality
 from starmart.operators.records import ORDER_PRECEDENCE, latest_per_key
 from starmart.plans.common import ORDERS_CTE, WITH_FACTS, order_facts
+from starmart.session import new_run_folder
 from starmart.sources import feeds
 
 log = logging.getLogger(__name__)
@@ -77,10 +78,21 @@ FROM order_feed GROUP BY order_id HAVING count(*) > 1 OR order_id IS NULL
 
 
 def quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The gate's four checks over the current orders, in gate order."""
+    """The gate's four checks over the current orders, in gate order.
+
+    Returns the report; ``run_quality_gate`` stops a run on it.
+    """
     return quality.gate_report(order_facts(spark, tables_dir))
 
 
+def run_quality_gate(facts: DataFrame) -> DataFrame:
+    """Gate a load: raise naming the first failed check, else log yearly and VIP sales."""
+    report = quality.gate_report(facts)
+    quality.enforce_gate(report)
+    log_gate_success(facts)
+    return report
+
+
 QUALITY_GATE_SQL = WITH_FACTS + """
 , c AS (
   SELECT count(*) FILTER (WHERE quantity < 0) AS q, count(*) FILTER (WHERE sales_amount < 0) AS a,
@@ -190,9 +202,18 @@ def split_orders(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataF
 
 
 def quarantine_bad_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantined orders with every broken rule and the first one."""
-    _, bad = split_orders(spark, tables_dir)
-    return bad.select("order_id", "reasons", F.col("reasons")[0].alias("first_reason"))
+    """Quarantined orders with every broken rule and the first one.
+
+    Loadable orders are written to a fact table and quarantined ones, with
+    their reasons, to a quarantine table; the quarantine is returned.
+    """
+    good, bad = split_orders(spark, tables_dir)
+    root = new_run_folder(spark, "quarantine_bad_orders")
+    good.write.mode("errorifexists").parquet(root + "/fact_sales")
+    bad.select("order_id", "reasons", F.col("reasons")[0].alias("first_reason"), *[
+        c for c in bad.columns if c not in ("order_id", "reasons")
+    ]).write.mode("errorifexists").parquet(root + "/quarantine")
+    return spark.read.parquet(root + "/quarantine").select("order_id", "reasons", "first_reason")
 
 
 QUARANTINE_BAD_ORDERS_SQL = "WITH " + ORDERS_CTE + """

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import strict_date
 from starmart.functions.text import vip_flag
+from starmart.session import new_run_folder
 from starmart.sources import feeds
 from starmart.sources import landed_files as lf
 
@@ -55,8 +56,16 @@ def file_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One manifest row per file: zone, run date, feed, name, bytes, data rows, MD5."""
-    return lf.manifest(feeds.file_drops(spark, tables_dir))
+    """One manifest row per file: zone, run date, feed, name, bytes, data rows, MD5.
+
+    The manifest is written partitioned by run date and read back.
+    """
+    target = new_run_folder(spark, "ingest_manifest") + "/manifest"
+    write_manifest(lf.manifest(feeds.file_drops(spark, tables_dir)), target)
+    return spark.read.parquet(target).select(*MANIFEST_COLUMNS)
+
+
+MANIFEST_COLUMNS = ("path", "zone", "run_date", "feed", "file_name", "bytes", "row_count", "md5")
 
 
 def write_manifest(manifest: DataFrame, target: str) -> None:
@@ -85,8 +94,12 @@ def reconcile_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         .when(F.col("_land") != F.col("_stage"), F.lit("mismatch"))
         .otherwise(F.lit("ok"))
     )
-    return paired.select("run_date", "file_name", F.col("_land").alias("landing_rows"),
-                         F.col("_stage").alias("stage_rows"), status.alias("status"))
+    report = paired.select("run_date", "file_name", F.col("_land").alias("landing_rows"),
+                           F.col("_stage").alias("stage_rows"), status.alias("status"))
+    outcome = reconcile_outcome(report)
+    if outcome:
+        log.error("landing and stage disagree: exit status %s", outcome)
+    return report
 
 
 def reconcile_outcome(report: DataFrame) -> int:
@@ -159,8 +172,17 @@ def scan_sales_files(files: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]
 
 
 def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed order records of the landed sales files; unparsable records are set aside."""
-    good, _, _ = scan_sales_files(_zone_files(spark, tables_dir, "sales_"))
+    """Typed order records of the landed sales files.
+
+    Unparsable records are written to a quarantine with path and reasons, and
+    files with another header to a header report, beside the run's output.
+    """
+    good, bad, bad_headers = scan_sales_files(_zone_files(spark, tables_dir, "sales_"))
+    root = new_run_folder(spark, "csv_scan")
+    bad.write.mode("errorifexists").parquet(root + "/quarantine")
+    bad_headers.write.mode("errorifexists").parquet(root + "/bad_headers")
+    for row in spark.read.parquet(root + "/bad_headers").limit(100).collect():
+        log.warning("unexpected header in %s: %r", row["path"], row["header"])
     return good
 
 

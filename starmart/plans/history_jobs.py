@@ -18,10 +18,13 @@ from starmart.operators.records import (
     ORDER_PRECEDENCE,
     SNAPSHOT_PRECEDENCE,
     latest_per_key,
+    merge_by_key,
     snapshot_at,
 )
 from starmart.operators.sampling import exact_sample
 from starmart.plans.common import ORDERS_CTE, order_facts
+from starmart.session import new_run_folder
+from starmart.sinks import writers
 from starmart.sources import feeds
 
 OLD_SNAPSHOT = dt.date(2025, 7, 1)
@@ -271,9 +274,35 @@ def customer_dimension(customer_records: DataFrame) -> DataFrame:
     )
 
 
+def upsert_customers(dim: DataFrame | None, change_records: DataFrame) -> DataFrame:
+    """Merge change records into the type-1 customer dimension by customer_id.
+
+    The batch's latest record per customer replaces the stored row unless the
+    stored row comes from a later run date. A customer occurs in one file per
+    run date, so re-applying a run date reproduces the stored row.
+    """
+    return merge_by_key(dim, customer_dimension(change_records), "customer_id", ["last_run_date"])
+
+
+def _split_run_dates(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The feed's records before and from its middle run date (by one approximate quantile)."""
+    mid = feed.select(F.percentile_approx(F.unix_date("run_date"), 0.5).alias("m")).first()["m"]
+    day = F.unix_date("run_date")
+    return feed.filter(day < mid), feed.filter(day >= mid)
+
+
 def customer_dim_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The customer dimension after applying every change file in run-date order."""
-    return customer_dimension(feeds.customers(spark, tables_dir))
+    """The customer dimension after merging the change files into it in run-date order.
+
+    The files are applied in two runs: the first half of the run dates builds
+    the table, the second half is merged into the published table.
+    """
+    root = new_run_folder(spark, "customer_dim_upsert")
+    early, late = _split_run_dates(feeds.customers(spark, tables_dir))
+    writers.publish(spark, {"dim_customer": upsert_customers(None, early)}, root, "1")
+    current = writers.read_published(spark, root, "dim_customer")
+    writers.publish(spark, {"dim_customer": upsert_customers(current, late)}, root, "2")
+    return writers.read_published(spark, root, "dim_customer")
 
 
 CUSTOMER_DIM_UPSERT_SQL = """
@@ -294,9 +323,29 @@ def fact_rows(order_records: DataFrame) -> DataFrame:
     return latest.withColumn("order_date", strict_date("order_date")).select(*FACT_COLUMNS)
 
 
+def upsert_facts(fact: DataFrame | None, order_records: DataFrame) -> DataFrame:
+    """Merge landed order records into the fact by order_id; a later run date wins.
+
+    An order has at most one record per run date, so on a run-date tie the
+    rows are the same record and either may stay.
+    """
+    return merge_by_key(fact, fact_rows(order_records), "order_id", ["run_date"])
+
+
 def fact_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The order fact after merging every landed record by order_id."""
-    return fact_rows(feeds.orders(spark, tables_dir))
+    """The order fact after merging the landed records into it by order_id.
+
+    Records are merged in two runs by landing time, so files that land late
+    are merged into a table already holding newer records.
+    """
+    root = new_run_folder(spark, "fact_upsert")
+    feed = feeds.orders(spark, tables_dir)
+    cut = feed.select(F.percentile_approx(F.unix_micros("landed_at"), 0.5).alias("c")).first()["c"]
+    early, late = feed.filter(F.unix_micros("landed_at") <= cut), feed.filter(F.unix_micros("landed_at") > cut)
+    writers.publish(spark, {"fact_sales": upsert_facts(None, early)}, root, "1")
+    current = writers.read_published(spark, root, "fact_sales")
+    writers.publish(spark, {"fact_sales": upsert_facts(current, late)}, root, "2")
+    return writers.read_published(spark, root, "fact_sales")
 
 
 FACT_UPSERT_SQL = """

@@ -15,6 +15,10 @@ from starmart.plans.common import WITH_FACTS
 from starmart.sources import feeds
 
 
+def _rows(df):
+    return sorted(map(tuple, df.collect()), key=repr)
+
+
 def test_sample_size_rounds_half_up():
     assert sample_size(10, 0.05) == 1   # 0.5 rounds up
     assert sample_size(29, 0.05) == 1   # 1.45
@@ -122,3 +126,39 @@ def test_approx_quantiles_within_rank_error(spark):
             lo = max(0, int(q * n - 0.01 * n) - 1)
             hi = min(n - 1, int(q * n + 0.01 * n) + 1)
             assert xs[lo] <= est <= xs[hi], (cat, q)
+
+
+def test_customer_upsert_laws(spark):
+    data = tables_dir("odd")
+    feed = feeds.customers(spark, data)
+    whole = history_jobs.upsert_customers(None, feed)
+    dates = sorted(r[0] for r in feed.select("run_date").distinct().collect())
+    mid = dates[len(dates) // 2]
+    first = history_jobs.upsert_customers(None, feed.filter(F.col("run_date") < mid))
+    batched = history_jobs.upsert_customers(first, feed.filter(F.col("run_date") >= mid))
+    replayed = history_jobs.upsert_customers(batched, feed.filter(F.col("run_date") == mid))
+    assert _rows(batched) == _rows(whole) == _rows(replayed)
+
+
+def test_fact_upsert_laws(spark):
+    data = tables_dir("odd")
+    feed = feeds.orders(spark, data)
+    whole = history_jobs.upsert_facts(None, feed)
+    newest = feed.agg(F.max("run_date")).first()[0]
+    late_first = history_jobs.upsert_facts(None, feed.filter(F.col("run_date") == newest))
+    then_rest = history_jobs.upsert_facts(late_first, feed.filter(F.col("run_date") < newest))
+    twice = history_jobs.upsert_facts(then_rest, feed)
+    assert _rows(then_rest) == _rows(whole) == _rows(twice)
+
+
+def test_gate_raises_on_first_failure(spark):
+    from starmart.operators.quality import QualityGateError
+    from starmart.plans import checks
+
+    # made-up orders for the test: a negative amount and a missing product
+    rows = [(1, 1, 1, 2, 10.0), (2, 1, None, 1, -5.0)]
+    facts = spark.createDataFrame(rows, "order_id long, customer_id long, product_id long, quantity int, "
+                                        "sales_amount double")
+    with pytest.raises(QualityGateError) as err:
+        checks.run_quality_gate(facts)
+    assert err.value.check == "negative_amount"
