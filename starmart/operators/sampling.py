@@ -17,7 +17,7 @@ from decimal import ROUND_HALF_UP, Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKET_BITS = 10
+BUCKET_BITS = 16
 
 
 def sample_size(n: int, frac: float) -> int:

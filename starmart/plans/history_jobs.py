@@ -196,8 +196,15 @@ def build_product_history(product_feed: DataFrame, run_date_upto=None) -> DataFr
 
 
 def product_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every product snapshot applied in run-date order as a type-2 history."""
-    return build_product_history(feeds.products(spark, tables_dir))
+    """Every product snapshot applied in run-date order as a type-2 history.
+
+    The history is written as dim_product_scd2 clustered by product_id and
+    sorted by (product_id, effective_date), and read back.
+    """
+    path = new_run_folder(spark, "product_history") + "/dim_product_scd2"
+    writers.write_clustered(build_product_history(feeds.products(spark, tables_dir)), path,
+                            "product_id", ("product_id", "effective_date"))
+    return spark.read.parquet(path).select(*HISTORY_OUT)
 
 
 PRODUCT_HISTORY_SQL = """
@@ -227,7 +234,7 @@ FROM grouped GROUP BY product_id, version
 
 def check_history_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The product history's invariants, one row per rule."""
-    return history.integrity_report(product_history(spark, tables_dir), "product_id")
+    return history.integrity_report(build_product_history(feeds.products(spark, tables_dir)), "product_id")
 
 
 def version_at(facts: DataFrame, hist: DataFrame, key: str, date_col: str, values: list[str]) -> DataFrame:
@@ -248,7 +255,8 @@ def version_at(facts: DataFrame, hist: DataFrame, key: str, date_col: str, value
 def point_in_time_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each order costed with the product version valid on its order date."""
     orders = order_facts(spark, tables_dir).select("order_id", "order_date", "product_id", "quantity", "sales_amount")
-    costed = version_at(orders, product_history(spark, tables_dir), "product_id", "order_date", ["unit_cost"])
+    hist = build_product_history(feeds.products(spark, tables_dir))
+    costed = version_at(orders, hist, "product_id", "order_date", ["unit_cost"])
     return costed.select(
         "order_id", "order_date", "product_id", "unit_cost",
         gross_margin("sales_amount", "quantity", "unit_cost").alias("gross_margin"),

@@ -77,8 +77,14 @@ def build_tables(spark: SparkSession, tables_dir: str, run_date=None,
 
 
 def build_star(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The star's fact table as of the newest run date."""
-    return build_tables(spark, tables_dir)["fact_sales"]
+    """Build and write the star as of the newest run date; returns the written fact.
+
+    dim_customer, dim_product_scd2 and fact_sales are published together into
+    a fresh folder of the warehouse.
+    """
+    root = new_run_folder(spark, "build_star")
+    publish_star(spark, build_tables(spark, tables_dir), root, make_run_id(DEFAULT_RUN_TS))
+    return writers.read_published(spark, root, "fact_sales").select(*FACT_OUT)
 
 
 def publish_star(spark: SparkSession, tables: dict[str, DataFrame], root: str, run_id: str) -> dict[str, str]:
@@ -143,7 +149,7 @@ def warehouse_tables(spark: SparkSession, tables_dir: str, table: str = "starmar
 
 def clustered_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write product history clustered by product_id and sorted by (product_id, effective_date)."""
-    hist = history_jobs.product_history(spark, tables_dir)
+    hist = history_jobs.build_product_history(feeds.products(spark, tables_dir))
     path = new_run_folder(spark, "clustered_write") + "/dim_product_scd2"
     key, sort_cols = HISTORY_LAYOUT
     writers.write_clustered(hist, path, key, sort_cols)
