@@ -156,11 +156,11 @@ def scan_sales_files(files: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]
     )
     # A value that matches its pattern but overflows its type is also unparsable.
     overflow = {
-        "order_id": lf.field(0).isNotNull() & F.col("order_id").isNull(),
-        "customer_id": lf.field(2).isNotNull() & F.col("customer_id").isNull(),
-        "product_id": lf.field(3).isNotNull() & F.col("product_id").isNull(),
-        "quantity": lf.field(4).isNotNull() & F.col("quantity").isNull(),
-        "sales_amount": lf.field(5).isNotNull() & F.col("sales_amount").isNull(),
+        "order_id": lf.field(0).rlike(INT_PATTERN) & F.col("order_id").isNull(),
+        "customer_id": lf.field(2).rlike(INT_PATTERN) & F.col("customer_id").isNull(),
+        "product_id": lf.field(3).rlike(INT_PATTERN) & F.col("product_id").isNull(),
+        "quantity": lf.field(4).rlike(INT_PATTERN) & F.col("quantity").isNull(),
+        "sales_amount": lf.field(5).rlike(MONEY_PATTERN) & F.col("sales_amount").isNull(),
     }
     reasons = [F.when(cond, F.lit(name)) for name, cond in checks.items()]
     reasons += [F.when(cond, F.lit(f"{name}_range")) for name, cond in overflow.items()]

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.money import TOTAL, total, total_or_zero
+from starmart.functions.money import total, total_or_zero
 from starmart.operators.cube import cube_margin
 from starmart.plans.common import WITH_FACTS, order_facts
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
+import os
 import re
 
 import pytest
@@ -92,3 +93,43 @@ def test_landing_scan_matches_python_reader(spark, folder):
                          {"": None, "0": False, "1": True}[r[3]]))
     got = [tuple(r) for r in file_jobs.landing_scan(spark, tables_dir(folder)).collect()]
     assert rows_key(got) == rows_key(want)
+
+
+def test_reconcile_outcome_flags_missing_and_mismatch(spark):
+    # made-up reconciliation rows for the test
+    schema = "run_date date, file_name string, landing_rows long, stage_rows long, status string"
+    import datetime as dt
+    d = dt.date(2025, 1, 1)
+    ok = spark.createDataFrame([(d, "a.csv", 1, 1, "ok")], schema)
+    mismatch = ok.union(spark.createDataFrame([(d, "b.csv", 2, 3, "mismatch")], schema))
+    missing = mismatch.union(spark.createDataFrame([(d, "c.csv", 2, None, "missing")], schema))
+    assert file_jobs.reconcile_outcome(ok) == 0
+    assert file_jobs.reconcile_outcome(mismatch) == 2
+    assert file_jobs.reconcile_outcome(missing) == 1
+    assert file_jobs.reconcile_outcome(ok.limit(0)) == 1
+
+
+def test_extract_sources_fails_before_reading(spark, scratch_dir):
+    from starmart.sources import feeds
+
+    src = tables_dir("sf0.001")
+    for name in ("order_feed", "customer_feed"):
+        os.symlink(os.path.join(src, f"{name}.parquet"), os.path.join(scratch_dir, f"{name}.parquet"))
+    with pytest.raises(FileNotFoundError, match="product"):
+        feeds.extract_sources(spark, scratch_dir)
+
+
+def test_csv_scan_sets_aside_bad_records(spark, scratch_dir):
+    # made-up landed files for the test: a good one, one with bad fields, one with a wrong header
+    good = b"order_id,order_date,customer_id,product_id,quantity,sales_amount\r\n1,2025-01-02,3,4,5,6.50\r\n\r\n"
+    bad = (b"order_id,order_date,customer_id,product_id,quantity,sales_amount\n"
+           b"2,2025-02-30,3,4,5,6.5\n3,2025-01-02,x,4,5,6.5\n4,2025-01-02,3,4,5,6.555\n5,,,,,\n\"6\",\"2025-01-03\",1,1,1,1")
+    wrong = b"id,date\n1,2\n"
+    rows = [(f"/mnt/feeds/landing/20250101/sales_20250101_{n}.csv", c) for n, c in
+            (("a", good), ("b", bad), ("c", wrong))]
+    files = spark.createDataFrame(rows, "path string, content binary")
+    ok, quarantined, headers = file_jobs.scan_sales_files(files)
+    assert sorted(r["order_id"] for r in ok.collect()) == [1, 5, 6]
+    assert {r["record"].split(",")[0]: r["reasons"] for r in quarantined.collect()} == {
+        "2": ["order_date"], "3": ["customer_id"], "4": ["sales_amount"]}
+    assert [r["path"].rsplit("_", 1)[1] for r in headers.collect()] == ["c.csv"]
