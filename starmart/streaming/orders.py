@@ -4,13 +4,15 @@ Order files land in a folder over time; ``order_records`` reads them as a
 stream with the feed's declared schema, oldest file first. Three jobs run on
 that stream:
 
-* ``start_order_ingest`` keeps the fact table upserted by order_id. Each
-  micro-batch is merged into the published state with the same precedence
-  as the batch jobs (latest run date wins, whatever order files arrive in),
-  written to a new version folder named by the batch id, and published by
-  switching a pointer. A replayed batch id finds its pointer already set and
-  does nothing, so a restart from the checkpoint neither loses nor doubles
-  records.
+* ``start_order_ingest`` keeps the fact table upserted by order_id, merged
+  on read: each micro-batch writes only its own winning records as a delta
+  folder named by the batch id, and a pointer lists the base and the deltas.
+  Every ``compact_every`` batches the deltas are folded into a new base,
+  clustered by order_id. Reading takes, per order_id, the record of highest
+  precedence (latest run date, whatever order files arrive in) across base
+  and deltas, so a batch costs its own size, not the fact's. A replayed batch
+  id finds the pointer already past it and does nothing, so a restart from
+  the checkpoint neither loses nor doubles records.
 * ``start_daily_sales`` maintains per-day order counts and sales on top of
   the same merge: for every order a batch changes it retracts the replaced
   version's contribution and adds the new one, so corrections and late rows
@@ -64,6 +66,24 @@ def _publish(spark: SparkSession, df: DataFrame, root: str, table: str, batch_id
     return spark.read.parquet(location)
 
 
+def _order_pointer(spark: SparkSession, root: str) -> dict:
+    text = writers._read_text(spark, writers.pointer_path(root, "order_state"))
+    return json.loads(text) if text else {"base": None, "deltas": [], "batch_id": -1}
+
+
+def _order_parts(spark: SparkSession, meta: dict) -> DataFrame | None:
+    locations = ([meta["base"]] if meta["base"] else []) + meta["deltas"]
+    if not locations:
+        return None
+    return spark.read.schema(feeds.ORDER_FEED).parquet(*locations)
+
+
+def order_state(spark: SparkSession, root: str) -> DataFrame | None:
+    """The current order records: per order_id the highest-precedence record of base and deltas."""
+    parts = _order_parts(spark, _order_pointer(spark, root))
+    return None if parts is None else latest_per_key(parts, "order_id", ORDER_PRECEDENCE)
+
+
 def merge_orders(prev: DataFrame | None, batch: DataFrame) -> DataFrame:
     """The order state after a batch: per order_id the record of highest precedence."""
     merged = batch if prev is None else prev.unionByName(batch)
@@ -97,32 +117,51 @@ def fact_view(order_state: DataFrame) -> DataFrame:
 
 
 class OrderUpsert:
-    """foreachBatch handler merging each batch into the published order state.
+    """foreachBatch handler merging each batch into the order state.
 
     With ``daily`` it also keeps per-day totals as additive cells: order
     count, sum of amounts and count of non-null amounts, so a retraction
-    can tell an all-null day from a zero one.
+    can tell an all-null day from a zero one. Only the stored records of the
+    batch's orders are looked up to find the contributions to retract.
     """
 
-    def __init__(self, root: str, daily: bool = False):
+    def __init__(self, root: str, daily: bool = False, compact_every: int = 16):
         self.root = root
         self.daily = daily
+        self.compact_every = compact_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prev, last = _state(spark, self.root, "order_state")
-        if batch_id <= last:
+        meta = _order_pointer(spark, self.root)
+        if batch_id <= meta["batch_id"]:
             return
-        batch = batch.dropDuplicates(["source_file", "line_no"])
+        winners = latest_per_key(batch.select(*feeds.ORDER_FEED.fieldNames()), "order_id", ORDER_PRECEDENCE)
+        base = f"{self.root.rstrip('/')}/order_state"
+        delta = f"{base}/delta/batch={batch_id}"
+        winners.write.mode("overwrite").parquet(delta)
         if self.daily:
-            self._update_daily(spark, prev, batch, batch_id)
-        _publish(spark, merge_orders(prev, batch), self.root, "order_state", batch_id)
-
-    def _update_daily(self, spark: SparkSession, prev: DataFrame | None, batch: DataFrame, batch_id: int) -> None:
+            self._update_daily(spark, meta, spark.read.schema(feeds.ORDER_FEED).parquet(delta), batch_id)
+        deltas = meta["deltas"] + [delta]
+        new_base = meta["base"]
+        if len(deltas) >= self.compact_every:
+            new_base = f"{base}/base/batch={batch_id}"
+            merged = order_state(spark, self.root) if meta["base"] or meta["deltas"] else None
+            merged = merge_orders(merged, spark.read.schema(feeds.ORDER_FEED).parquet(delta))
+            merged.repartition("order_id").sortWithinPartitions("order_id").write.mode("overwrite").parquet(new_base)
+            deltas = []
+        writers._write_text(spark, writers.pointer_path(self.root, "order_state"),
+                            json.dumps({"base": new_base, "deltas": deltas, "batch_id": batch_id}))
+
+    def _update_daily(self, spark: SparkSession, meta: dict, winners: DataFrame, batch_id: int) -> None:
         totals, last = _state(spark, self.root, "daily_cells")
         if batch_id <= last:
             return
-        changes = changed_orders(prev, batch)
+        parts = _order_parts(spark, meta)
+        prev = None
+        if parts is not None:
+            touched = parts.join(winners.select("order_id"), "order_id", "left_semi")
+            prev = latest_per_key(touched, "order_id", ORDER_PRECEDENCE)
+        changes = changed_orders(prev, winners)
         plus = changes.filter(F.col("new_date").isNotNull()).select(
             F.col("new_date").alias("order_date"), F.lit(1).alias("n"),
             F.coalesce(F.col("new_amt"), F.lit(0)).alias("amt"), F.col("new_amt").isNotNull().cast("long").alias("amt_n"))
@@ -141,17 +180,18 @@ class OrderUpsert:
 
 
 def start_order_ingest(spark: SparkSession, landing_dir: str, root: str, checkpoint: str,
-                       available_now: bool = True, daily: bool = False, max_files_per_trigger: int | None = None):
+                       available_now: bool = True, daily: bool = False, max_files_per_trigger: int | None = None,
+                       compact_every: int = 16):
     """Start the upserting ingest; returns the running query."""
     writer = order_records(spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(
-        OrderUpsert(root, daily)).option("checkpointLocation", checkpoint)
+        OrderUpsert(root, daily, compact_every)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def ingested_fact(spark: SparkSession, root: str) -> DataFrame:
     """The fact table the ingest has published."""
-    state, _ = _state(spark, root, "order_state")
+    state = order_state(spark, root)
     if state is None:
         return spark.createDataFrame([], fact_view(spark.createDataFrame([], feeds.ORDER_FEED)).schema)
     return fact_view(state)
