@@ -28,7 +28,7 @@ def order_facts(spark: SparkSession, tables_dir: str, customer: bool = False, pr
     return facts
 
 
-# DuckDB SQL shared by the reference queries of the report jobs: the same
+# DuckDB SQL shared by the statements the report jobs are tested against: the same
 # record selection as ``order_facts``, over views named like the feed tables.
 ORDERS_CTE = """
 orders AS (
