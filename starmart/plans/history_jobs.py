@@ -292,25 +292,22 @@ def upsert_customers(dim: DataFrame | None, change_records: DataFrame) -> DataFr
     return merge_by_key(dim, customer_dimension(change_records), "customer_id", ["last_run_date"])
 
 
-def _split_run_dates(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The feed's records before and from its middle run date (by one approximate quantile)."""
-    mid = feed.select(F.percentile_approx(F.unix_date("run_date"), 0.5).alias("m")).first()["m"]
-    day = F.unix_date("run_date")
-    return feed.filter(day < mid), feed.filter(day >= mid)
+def upsert_published(spark: SparkSession, root: str, table: str, merge, updates: DataFrame) -> DataFrame:
+    """Merge ``updates`` into the table published under ``root`` (or create it) and publish the result.
 
+    The merged table is written to a new version folder before the pointer
+    moves, so the table being merged into is never overwritten while read.
+    """
+    current = writers.current_location(spark, root, table)
+    existing = spark.read.parquet(current) if current else None
+    writers.publish(spark, {table: merge(existing, updates)}, root, "upsert")
+    return writers.read_published(spark, root, table)
 
-def customer_dim_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The customer dimension after merging the change files into it in run-date order.
 
-    The files are applied in two runs: the first half of the run dates builds
-    the table, the second half is merged into the published table.
-    """
+def customer_dim_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The customer dimension after merging every change file into it by customer_id."""
     root = new_run_folder(spark, "customer_dim_upsert")
-    early, late = _split_run_dates(feeds.customers(spark, tables_dir))
-    writers.publish(spark, {"dim_customer": upsert_customers(None, early)}, root, "1")
-    current = writers.read_published(spark, root, "dim_customer")
-    writers.publish(spark, {"dim_customer": upsert_customers(current, late)}, root, "2")
-    return writers.read_published(spark, root, "dim_customer")
+    return upsert_published(spark, root, "dim_customer", upsert_customers, feeds.customers(spark, tables_dir))
 
 
 CUSTOMER_DIM_UPSERT_SQL = """
@@ -341,19 +338,9 @@ def upsert_facts(fact: DataFrame | None, order_records: DataFrame) -> DataFrame:
 
 
 def fact_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The order fact after merging the landed records into it by order_id.
-
-    Records are merged in two runs by landing time, so files that land late
-    are merged into a table already holding newer records.
-    """
+    """The order fact after merging every landed record into it by order_id."""
     root = new_run_folder(spark, "fact_upsert")
-    feed = feeds.orders(spark, tables_dir)
-    cut = feed.select(F.percentile_approx(F.unix_micros("landed_at"), 0.5).alias("c")).first()["c"]
-    early, late = feed.filter(F.unix_micros("landed_at") <= cut), feed.filter(F.unix_micros("landed_at") > cut)
-    writers.publish(spark, {"fact_sales": upsert_facts(None, early)}, root, "1")
-    current = writers.read_published(spark, root, "fact_sales")
-    writers.publish(spark, {"fact_sales": upsert_facts(current, late)}, root, "2")
-    return writers.read_published(spark, root, "fact_sales")
+    return upsert_published(spark, root, "fact_sales", upsert_facts, feeds.orders(spark, tables_dir))
 
 
 FACT_UPSERT_SQL = """

@@ -162,3 +162,13 @@ def test_gate_raises_on_first_failure(spark):
     with pytest.raises(QualityGateError) as err:
         checks.run_quality_gate(facts)
     assert err.value.check == "negative_amount"
+
+
+def test_upsert_into_published_table(spark, scratch_dir):
+    data = tables_dir("odd")
+    feed = feeds.orders(spark, data)
+    newest = feed.agg(F.max("run_date")).first()[0]
+    history_jobs.upsert_published(spark, scratch_dir, "fact_sales", history_jobs.upsert_facts,
+                                  feed.filter(F.col("run_date") == newest))
+    got = history_jobs.upsert_published(spark, scratch_dir, "fact_sales", history_jobs.upsert_facts, feed)
+    assert _rows(got) == _rows(history_jobs.upsert_facts(None, feed))
