@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import duck, tables_dir
-from starmart.operators import history
+from starmart.operators import cube, history
 from starmart.operators.sampling import exact_sample, sample_size
 from starmart.plans import cube_reports, history_jobs
 from starmart.plans.common import WITH_FACTS
@@ -172,3 +172,34 @@ def test_upsert_into_published_table(spark, scratch_dir):
                                   feed.filter(F.col("run_date") == newest))
     got = history_jobs.upsert_published(spark, scratch_dir, "fact_sales", history_jobs.upsert_facts, feed)
     assert _rows(got) == _rows(history_jobs.upsert_facts(None, feed))
+
+
+def test_cube_sums_in_whole_units_match_decimal_sums(spark):
+    # Small made-up fact with null costs, negative amounts and a repeated cell.
+    rows = [
+        (2024, 1, dt.date(2024, 1, 5), "A", 1, "N", 10, "12.34", 3, "1.10"),
+        (2024, 1, dt.date(2024, 1, 5), "A", 1, "N", 10, "-2.01", 1, None),
+        (2024, 2, dt.date(2024, 4, 2), "B", 2, None, 11, "9999999999.99", 5, "0.01"),
+        (2025, 3, dt.date(2025, 7, 1), None, 3, "S", None, "0.05", 2, "7.77"),
+    ]
+    schema = ("order_year int, order_qtr int, order_date date, category string, product_id long, "
+              "region string, customer_id long, sales_amount string, quantity int, unit_cost string")
+    fact = spark.createDataFrame(rows, schema).withColumns({
+        "sales_amount": F.col("sales_amount").cast("decimal(12,2)"),
+        "unit_cost": F.col("unit_cost").cast("decimal(12,2)"),
+    })
+    assert cube.Partials.of(fact).amount_scale == 2
+    in_units = sorted(cube.full_cube(fact).collect(), key=repr)
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        assert cube.Partials.of(fact).amount_scale is None
+        as_decimals = sorted(cube.full_cube(fact).collect(), key=repr)
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+    assert len(in_units) == len(as_decimals) > 0
+    for a, b in zip(in_units, as_decimals):
+        assert a["sales_amount"] == b["sales_amount"]
+        assert a["quantity"] == b["quantity"]
+        assert (a["unit_cost"] is None) == (b["unit_cost"] is None)
+        if a["unit_cost"] is not None:
+            assert a["unit_cost"] == pytest.approx(b["unit_cost"], rel=1e-12)
