@@ -204,16 +204,24 @@ def split_orders(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataF
 def quarantine_bad_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantined orders with every broken rule and the first one.
 
-    Loadable orders are written to a fact table and quarantined ones, with
-    their reasons, to a quarantine table; the quarantine is returned.
+    Every order is classified once and written in one pass to a table
+    partitioned by ``disposition``: ``loaded`` orders form the fact and
+    ``quarantined`` ones keep their reasons. The quarantine partition is
+    returned; reading it prunes the loaded one.
     """
-    good, bad = split_orders(spark, tables_dir)
+    classified = classify_orders(spark, tables_dir)
     root = new_run_folder(spark, "quarantine_bad_orders")
-    good.write.mode("errorifexists").parquet(root + "/fact_sales")
-    bad.select("order_id", "reasons", F.col("reasons")[0].alias("first_reason"), *[
-        c for c in bad.columns if c not in ("order_id", "reasons")
-    ]).write.mode("errorifexists").parquet(root + "/quarantine")
-    return spark.read.parquet(root + "/quarantine").select("order_id", "reasons", "first_reason")
+    quarantined = F.size("reasons") > 0
+    out = classified.select(
+        "order_id",
+        F.when(quarantined, F.col("reasons")).alias("reasons"),
+        F.when(quarantined, F.col("reasons")[0]).alias("first_reason"),
+        *[c for c in classified.columns if c not in ("order_id", "reasons")],
+        F.when(quarantined, F.lit("quarantined")).otherwise(F.lit("loaded")).alias("disposition"),
+    )
+    out.write.mode("errorifexists").partitionBy("disposition").parquet(root + "/orders")
+    written = spark.read.parquet(root + "/orders")
+    return written.filter(F.col("disposition") == "quarantined").select("order_id", "reasons", "first_reason")
 
 
 QUARANTINE_BAD_ORDERS_SQL = "WITH " + ORDERS_CTE + """
