@@ -121,6 +121,40 @@ FROM facts WHERE order_year = 2025 GROUP BY category
 """
 
 
+def gross_margin_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales, row margin and cube margin per customer region and order year.
+
+    The customer-side companion of ``margin_by_category``: one partial
+    aggregate per (region, year) over orders carrying both lookups. Orders
+    without a valid date fall into the null year; customers missing from the
+    customer feed fall into the null region.
+    """
+    facts = order_facts(spark, tables_dir, customer=True, product=True)
+    cells = facts.groupBy("region", "order_year").agg(
+        total("sales_amount").alias("sales_amount"),
+        total("gross_margin").alias("gross_margin"),
+        F.sum("quantity").alias("_qty"),
+        F.sum("unit_cost").alias("_cost_sum"),
+        F.count("unit_cost").alias("_cost_n"),
+        F.count(F.lit(1)).alias("orders"),
+    )
+    return cells.select(
+        "region", "order_year", "orders", "sales_amount", "gross_margin",
+        cube_margin("sales_amount", "_qty", "_cost_sum", "_cost_n").alias("cube_gross_margin"),
+    )
+
+
+GROSS_MARGIN_BY_REGION_SQL = WITH_FACTS + """
+SELECT region, order_year, count(*) AS orders,
+       CAST(sum(sales_amount) AS DECIMAL(38,2)) AS sales_amount,
+       CAST(sum(gross_margin) AS DECIMAL(38,2)) AS gross_margin,
+       CAST(sum(sales_amount) AS DOUBLE)
+         - (CAST(sum(unit_cost) AS DOUBLE) / count(unit_cost)) * CAST(sum(quantity) AS DOUBLE)
+         AS cube_gross_margin
+FROM facts GROUP BY region, order_year
+"""
+
+
 def year_totals(spark: SparkSession, tables_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Exactly one row for the year: sales, quantity, row margin and cube margin.
 

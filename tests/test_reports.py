@@ -10,6 +10,7 @@ from starmart.plans import cube_reports, reports
 
 CASES = [
     (reports.margin_by_category, reports.MARGIN_BY_CATEGORY_SQL),
+    (reports.gross_margin_by_region, reports.GROSS_MARGIN_BY_REGION_SQL),
     (reports.sales_by_year, reports.SALES_BY_YEAR_SQL),
     (reports.vip_sales, reports.VIP_SALES_SQL),
     (reports.trailing_margin, reports.TRAILING_MARGIN_SQL),
