@@ -169,14 +169,14 @@ def scd2_merge(history: DataFrame, incoming: DataFrame, key: str, attrib_cols: S
     return emitted.select("_v.*")
 
 
-def _snapshot_calendar(snapshots: DataFrame) -> DataFrame:
+def _snapshot_calendar(run_dates: DataFrame) -> DataFrame:
     """Distinct snapshot dates with their ordinal and the next snapshot's date.
 
     One row per run date, so its size is bounded by the number of days in the
     feed's history, never by the number of records; ordering it on one
     partition is therefore safe.
     """
-    dates = snapshots.select("run_date").distinct()
+    dates = run_dates.select("run_date").distinct()
     w = Window.orderBy("run_date")
     return dates.select(
         "run_date",
@@ -186,7 +186,8 @@ def _snapshot_calendar(snapshots: DataFrame) -> DataFrame:
 
 
 def history_from_snapshots(snapshots: DataFrame, key: str, attrib_cols: Sequence[str],
-                           value_cols: Sequence[str], sk_name: str) -> DataFrame:
+                           value_cols: Sequence[str], sk_name: str,
+                           run_dates: DataFrame | None = None) -> DataFrame:
     """The type-2 history produced by applying every snapshot in run-date order.
 
     ``snapshots`` holds one record per (run_date, key); each run date is a full
@@ -196,8 +197,14 @@ def history_from_snapshots(snapshots: DataFrame, key: str, attrib_cols: Sequence
     records continue the open version. A version ends at the first later
     snapshot that opens a new version or lacks the key; it stays current when
     no snapshot follows.
+
+    ``run_dates`` may name the snapshots' run dates from a cheaper source than
+    the records, such as the raw feed's run_date column: picking one record
+    per key is a full shuffle, and the calendar only needs the distinct dates,
+    which a map-side distinct of one column finds. It must hold exactly the
+    run dates present in ``snapshots``.
     """
-    calendar = _snapshot_calendar(snapshots)
+    calendar = _snapshot_calendar(snapshots if run_dates is None else run_dates)
     # The calendar is one row per run date; broadcasting it keeps the records
     # where they are and leaves one shuffle, on the key, for the windows.
     recs = snapshots.join(F.broadcast(calendar), "run_date")
@@ -225,6 +232,48 @@ def history_from_snapshots(snapshots: DataFrame, key: str, attrib_cols: Sequence
     )
 
 
+def presence_changes(snapshots: DataFrame, key: str, value_cols: Sequence[str],
+                     run_dates: DataFrame | None = None) -> DataFrame:
+    """Keys that a full snapshot drops and keys that come back after a gap.
+
+    ``snapshots`` holds one record per (run_date, key). A key is deleted by the
+    snapshot right after one that held it when that snapshot lacks it; it
+    returns at a snapshot that holds it when the snapshot before lacked it but
+    an earlier one held it. Each event carries the run date the key was last
+    seen before it, the number of snapshots it was missing from (for a return)
+    and the key's values in the snapshot that holds it: the last one before a
+    deletion, the returning one for a return.
+
+    One window per key over its snapshot ordinals finds both events, so the
+    records shuffle once, on the key; a record that returns and is dropped
+    again right after yields both events from the same pass. Records with a
+    null key name no key and are left out. ``run_dates`` is as for
+    ``history_from_snapshots``, for the records with a key.
+    """
+    keyed = snapshots.filter(F.col(key).isNotNull())
+    calendar = _snapshot_calendar(keyed if run_dates is None else run_dates)
+    recs = keyed.join(F.broadcast(calendar), "run_date")
+    per_key = Window.partitionBy(key).orderBy("_snap")
+    prev_snap = F.lag("_snap").over(per_key)
+    next_snap = F.lead("_snap").over(per_key)
+    marked = recs.select(
+        key, "run_date", "_snap", "_next_run", *value_cols,
+        F.lag("run_date").over(per_key).alias("_prev_run"),
+        (F.col("_snap") - prev_snap - 1).alias("_gap"),
+        (F.col("_next_run").isNotNull() & (next_snap.isNull() | (next_snap > F.col("_snap") + 1))).alias("_dropped"),
+    )
+    values = [F.col(c).alias(c) for c in (key, *value_cols)]
+    returned = F.when(F.col("_gap") > 0, F.struct(
+        F.col("run_date").alias("snapshot_date"), F.lit("returned").alias("change"),
+        F.col("_prev_run").alias("last_seen"), F.col("_gap").cast("int").alias("missed_snapshots"), *values))
+    deleted = F.when(F.col("_dropped"), F.struct(
+        F.col("_next_run").alias("snapshot_date"), F.lit("deleted").alias("change"),
+        F.col("run_date").alias("last_seen"), F.lit(None).cast("int").alias("missed_snapshots"), *values))
+    events = marked.select(F.explode(F.filter(F.array(returned, deleted), lambda e: e.isNotNull())).alias("_e"))
+    return events.select(*[F.col(f"_e.{c}") for c in ("snapshot_date", key, "change", "last_seen",
+                                                       "missed_snapshots", *value_cols)])
+
+
 def integrity_report(history: DataFrame, key: str) -> DataFrame:
     """Invariant violations of a history, one row per rule.
 

@@ -191,7 +191,8 @@ def build_product_history(product_feed: DataFrame, run_date_upto=None) -> DataFr
     if run_date_upto is not None:
         feed = feed.filter(F.col("run_date") <= F.lit(run_date_upto).cast("date"))
     snaps = snapshot_records_by_product(feed).select("product_id", "run_date", *PRODUCT_VALUES)
-    hist = history.history_from_snapshots(snaps, "product_id", TRACKED, PRODUCT_VALUES, "product_sk")
+    hist = history.history_from_snapshots(snaps, "product_id", TRACKED, PRODUCT_VALUES, "product_sk",
+                                          run_dates=feed.select("run_date"))
     return hist.select(*HISTORY_OUT)
 
 
@@ -237,6 +238,51 @@ def check_history_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.integrity_report(build_product_history(feeds.products(spark, tables_dir)), "product_id")
 
 
+def product_deletions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products each snapshot dropped, and products that came back after a gap.
+
+    A product missing from a snapshot closes its history version there, so
+    these are the deletions a type-2 history records silently; listing them
+    per snapshot date, with the date each product was last seen, lets a team
+    tell a catalogue clean-up from a feed that lost rows.
+    """
+    feed = feeds.products(spark, tables_dir)
+    snaps = snapshot_records_by_product(feed).select("product_id", "run_date", *PRODUCT_VALUES)
+    keyed_dates = feed.filter(F.col("product_id").isNotNull()).select("run_date")
+    return history.presence_changes(snaps, "product_id", PRODUCT_VALUES, run_dates=keyed_dates)
+
+
+PRODUCT_DELETIONS_SQL = """
+WITH recs AS (
+  SELECT product_id, run_date, category, unit_cost
+  FROM (SELECT *, row_number() OVER (PARTITION BY product_id, run_date
+                  ORDER BY line_no DESC, landed_at DESC, source_file DESC) AS rn
+        FROM product_feed WHERE product_id IS NOT NULL)
+  WHERE rn = 1
+), cal AS (
+  SELECT run_date, row_number() OVER (ORDER BY run_date) AS snap
+  FROM (SELECT DISTINCT run_date FROM product_feed WHERE product_id IS NOT NULL)
+), seen AS (
+  SELECT r.*, c.snap FROM recs r JOIN cal c USING (run_date)
+), returned AS (
+  SELECT s.run_date AS snapshot_date, s.product_id, 'returned' AS change,
+         (SELECT max(p.run_date) FROM seen p WHERE p.product_id = s.product_id AND p.snap < s.snap) AS last_seen,
+         CAST(s.snap - (SELECT max(p.snap) FROM seen p WHERE p.product_id = s.product_id AND p.snap < s.snap) - 1
+              AS INTEGER) AS missed_snapshots,
+         s.category, s.unit_cost
+  FROM seen s
+  WHERE NOT EXISTS (SELECT 1 FROM seen p WHERE p.product_id = s.product_id AND p.snap = s.snap - 1)
+    AND EXISTS (SELECT 1 FROM seen p WHERE p.product_id = s.product_id AND p.snap < s.snap - 1)
+), deleted AS (
+  SELECT c.run_date AS snapshot_date, s.product_id, 'deleted' AS change, s.run_date AS last_seen,
+         CAST(NULL AS INTEGER) AS missed_snapshots, s.category, s.unit_cost
+  FROM seen s JOIN cal c ON c.snap = s.snap + 1
+  WHERE NOT EXISTS (SELECT 1 FROM seen p WHERE p.product_id = s.product_id AND p.snap = s.snap + 1)
+)
+SELECT * FROM returned UNION ALL SELECT * FROM deleted
+"""
+
+
 def version_at(facts: DataFrame, hist: DataFrame, key: str, date_col: str, values: list[str]) -> DataFrame:
     """Attach to each fact the values of its key's version valid at the date's 00:00 UTC.
 

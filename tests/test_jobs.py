@@ -32,6 +32,7 @@ CASES = [
     (history_jobs.scd2_init, history_jobs.SCD2_INIT_SQL),
     (history_jobs.scd2_merge, history_jobs.SCD2_MERGE_SQL),
     (history_jobs.product_history, history_jobs.PRODUCT_HISTORY_SQL),
+    (history_jobs.product_deletions, history_jobs.PRODUCT_DELETIONS_SQL),
     (history_jobs.point_in_time_margin, history_jobs.POINT_IN_TIME_MARGIN_SQL),
     (history_jobs.customer_dim_upsert, history_jobs.CUSTOMER_DIM_UPSERT_SQL),
     (history_jobs.fact_upsert, history_jobs.FACT_UPSERT_SQL),

@@ -203,3 +203,39 @@ def test_cube_sums_in_whole_units_match_decimal_sums(spark):
         assert (a["unit_cost"] is None) == (b["unit_cost"] is None)
         if a["unit_cost"] is not None:
             assert a["unit_cost"] == pytest.approx(b["unit_cost"], rel=1e-12)
+
+
+def _brute_presence_changes(rows):
+    """Deletions and returns found by walking each key's snapshots in order."""
+    dates = sorted({d for _, d, _ in rows})
+    held = {}
+    for key, d, value in rows:
+        if key is not None:
+            held.setdefault(key, {})[d] = value
+    events = set()
+    for key, by_date in held.items():
+        last = None
+        for i, d in enumerate(dates):
+            if d in by_date:
+                if last is not None and dates[i - 1] not in by_date:
+                    events.add((d, key, "returned", last, i - dates.index(last) - 1, by_date[d]))
+                last = d
+            elif i > 0 and dates[i - 1] in by_date:
+                events.add((d, key, "deleted", dates[i - 1], None, by_date[dates[i - 1]]))
+    return events
+
+
+def test_presence_changes_match_a_walk_over_snapshots(spark):
+    d = [dt.date(2024, 1, 1) + dt.timedelta(days=7 * i) for i in range(6)]
+    rows = [
+        (1, d[0], "a"), (1, d[1], "a"), (1, d[4], "b"),              # dropped, back after two misses
+        (2, d[0], "c"), (2, d[2], "c"),                               # back, then dropped again at once
+        (3, d[5], "d"),                                               # first seen in the newest snapshot
+        (4, d[0], "e"), (4, d[1], "e"), (4, d[2], "e"), (4, d[3], "e"), (4, d[4], "e"), (4, d[5], "e"),
+        (None, d[3], "z"),                                            # a record without a key
+        (5, d[1], "f"), (5, d[3], None),                              # back with a null value
+    ]
+    snaps = spark.createDataFrame(rows, "k long, run_date date, v string")
+    got = {tuple(r) for r in history.presence_changes(snaps, "k", ["v"]).collect()}
+    assert got == _brute_presence_changes(rows)
+    assert (d[2], 2, "returned", d[0], 1, "c") in got and (d[3], 2, "deleted", d[2], None, "c") in got
