@@ -110,6 +110,36 @@ def customer_lookup(customer_feed: DataFrame, run_date_upto=None) -> DataFrame:
     )
 
 
+def run_changes(records: DataFrame, key: str, precedence: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Per key, each run date whose winning record changed ``values`` from the previous one.
+
+    The winner of a run date is the record that sorts last by ``precedence``
+    (its first column is ``run_date``), so exact copies and alternative
+    deliveries within one run date resolve as they do for the current state.
+    Each row pairs a winner with the key's winner of its previous run date when
+    any of ``values`` differs (null equals null): ``run_date``, the key,
+    ``previous_run_date``, and ``<value>_before`` / ``<value>_after``. Records
+    without a key or run date are left out.
+
+    The records shuffle once, on the key alone: the per-run-date pick and the
+    window over run dates share that partitioning.
+    """
+    keyed = records.filter(F.col(key).isNotNull() & F.col("run_date").isNotNull()).repartition(key)
+    winners = latest_per_key(keyed, [key, "run_date"], precedence).select(key, "run_date", *values)
+    w = Window.partitionBy(key).orderBy("run_date")
+    paired = winners.select(
+        key, "run_date",
+        F.lag("run_date").over(w).alias("previous_run_date"),
+        *[F.lag(c).over(w).alias(f"{c}_before") for c in values],
+        *[F.col(c).alias(f"{c}_after") for c in values],
+    )
+    same = None
+    for c in values:
+        term = F.col(f"{c}_after").eqNullSafe(F.col(f"{c}_before"))
+        same = term if same is None else same & term
+    return paired.filter(F.col("previous_run_date").isNotNull() & ~same)
+
+
 def merge_by_key(target: DataFrame | None, updates: DataFrame, key: str, precedence: Sequence[str]) -> DataFrame:
     """Upsert ``updates`` into ``target``: per key, the row that sorts last by ``precedence``.
 

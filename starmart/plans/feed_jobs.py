@@ -1,5 +1,5 @@
 """Record-level jobs over the landed feeds: sizes, deduplication, parsing,
-normalisation, keys, audit stamps and column alignment."""
+normalisation, keys, audit stamps, column alignment and late corrections."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from starmart.functions.dates import strict_date
 from starmart.functions.text import normalize_email as email_rule
 from starmart.operators import history
 from starmart.operators.audit import with_audit_columns
-from starmart.operators.records import distinct_records
+from starmart.operators.records import ORDER_PRECEDENCE, distinct_records, run_changes
 from starmart.sources import feeds
 
 log = logging.getLogger(__name__)
@@ -132,3 +132,57 @@ SELECT product_id, category, unit_cost, run_date, line_no FROM product_feed WHER
 UNION ALL
 SELECT product_id, category, unit_cost, run_date, line_no FROM product_feed WHERE run_date = DATE '2025-10-01'
 """
+
+
+def order_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each order whose record for a later run date changed its quantity or amount.
+
+    One row per (run_date, order_id) correction, with the record it replaced.
+    """
+    return run_changes(feeds.orders(spark, tables_dir), "order_id", ORDER_PRECEDENCE, ("quantity", "sales_amount"))
+
+
+def late_correction_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run date, the orders it corrected and how much the corrections moved sales.
+
+    A correction is an order whose winning record for a run date differs in
+    quantity or amount from its winning record of the previous run date it
+    appeared in. ``sales_change`` is what the corrections add to total sales
+    (a null amount adds nothing), so it sizes the restatement of reports
+    already published; ``quantity_change`` does the same for units.
+    """
+    changes = order_corrections(spark, tables_dir)
+    return changes.groupBy("run_date").agg(
+        F.count(F.lit(1)).alias("corrected_orders"),
+        F.sum(F.coalesce(F.col("quantity_after"), F.lit(0)) - F.coalesce(F.col("quantity_before"), F.lit(0)))
+        .cast("long").alias("quantity_change"),
+        F.coalesce(F.sum("sales_amount_before"), F.lit(0)).cast("decimal(22,2)").alias("sales_before"),
+        F.coalesce(F.sum("sales_amount_after"), F.lit(0)).cast("decimal(22,2)").alias("sales_after"),
+        F.sum(F.coalesce(F.col("sales_amount_after"), F.lit(0)) - F.coalesce(F.col("sales_amount_before"), F.lit(0)))
+        .cast("decimal(22,2)").alias("sales_change"),
+    )
+
+
+LATE_CORRECTION_REPORT_SQL = """
+WITH winners AS (
+  SELECT order_id, run_date, quantity, sales_amount
+  FROM (SELECT *, row_number() OVER (PARTITION BY order_id, run_date
+                  ORDER BY landed_at DESC NULLS LAST, line_no DESC NULLS LAST, source_file DESC NULLS LAST) AS rn
+        FROM order_feed WHERE order_id IS NOT NULL AND run_date IS NOT NULL)
+  WHERE rn = 1
+), paired AS (
+  SELECT run_date, lag(run_date) OVER w AS previous_run_date,
+         lag(quantity) OVER w AS quantity_before, quantity AS quantity_after,
+         lag(sales_amount) OVER w AS sales_amount_before, sales_amount AS sales_amount_after
+  FROM winners WINDOW w AS (PARTITION BY order_id ORDER BY run_date)
+)
+SELECT run_date, count(*) AS corrected_orders,
+       CAST(sum(coalesce(quantity_after, 0) - coalesce(quantity_before, 0)) AS BIGINT) AS quantity_change,
+       CAST(coalesce(sum(sales_amount_before), 0) AS DECIMAL(22,2)) AS sales_before,
+       CAST(coalesce(sum(sales_amount_after), 0) AS DECIMAL(22,2)) AS sales_after,
+       CAST(sum(coalesce(sales_amount_after, 0) - coalesce(sales_amount_before, 0)) AS DECIMAL(22,2)) AS sales_change
+FROM paired
+WHERE previous_run_date IS NOT NULL
+  AND (quantity_after IS DISTINCT FROM quantity_before OR sales_amount_after IS DISTINCT FROM sales_amount_before)
+GROUP BY run_date
+"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from conftest import duck, tables_dir
 from starmart.operators import cube, history
+from starmart.operators.records import ORDER_PRECEDENCE, run_changes
 from starmart.operators.sampling import exact_sample, sample_size
 from starmart.plans import cube_reports, history_jobs
 from starmart.plans.common import WITH_FACTS
@@ -239,3 +240,39 @@ def test_presence_changes_match_a_walk_over_snapshots(spark):
     got = {tuple(r) for r in history.presence_changes(snaps, "k", ["v"]).collect()}
     assert got == _brute_presence_changes(rows)
     assert (d[2], 2, "returned", d[0], 1, "c") in got and (d[3], 2, "deleted", d[2], None, "c") in got
+
+
+def test_run_changes_match_a_walk_over_run_dates(spark):
+    d1, d2, d3 = dt.date(2024, 3, 1), dt.date(2024, 3, 2), dt.date(2024, 3, 5)
+    t1, t2 = dt.datetime(2024, 3, 6, 1), dt.datetime(2024, 3, 6, 2)
+    rows = [
+        (1, 2, 10.0, d1, "a.csv", 1, t1), (1, 2, 10.0, d1, "a.csv", 1, t1),  # an exact copy
+        (1, 3, 10.0, d2, "b.csv", 4, t1),                                    # quantity corrected
+        (1, 3, 10.0, d3, "c.csv", 2, t1),                                    # re-sent unchanged
+        (2, 1, 5.0, d1, "a.csv", 2, t1), (2, 1, 7.0, d1, "z.csv", 1, t2),    # two files of one run date
+        (2, 1, None, d3, "c.csv", 3, t1),                                    # amount lost
+        (3, 4, 8.0, d2, "b.csv", 5, t1),                                     # only one run date
+        (None, 9, 9.0, d2, "b.csv", 6, t1),                                  # a record without a key
+        (4, 1, 1.0, d1, "a.csv", 3, t1), (4, 2, 2.0, d2, "b.csv", 7, t1), (4, 1, 1.0, d3, "c.csv", 4, t1),
+    ]
+    feed = spark.createDataFrame(
+        rows, "order_id long, quantity int, sales_amount double, run_date date, source_file string, "
+              "line_no int, landed_at timestamp")
+    got = {tuple(r) for r in run_changes(feed, "order_id", ORDER_PRECEDENCE, ["quantity", "sales_amount"]).collect()}
+
+    winners = {}
+    for oid, q, amt, run, src, line, landed in rows:
+        if oid is None:
+            continue
+        rank = (landed, line, src)
+        if (oid, run) not in winners or rank > winners[(oid, run)][0]:
+            winners[(oid, run)] = (rank, q, amt)
+    want = set()
+    for oid in {k for k, _ in winners}:
+        runs = sorted(r for k, r in winners if k == oid)
+        for before, after in zip(runs, runs[1:]):
+            old, new = winners[(oid, before)][1:], winners[(oid, after)][1:]
+            if old != new:
+                want.add((oid, after, before, *old, *new))
+    assert got == want
+    assert (2, d3, d1, 1, 7.0, 1, None) in got and not any(r[0] == 3 for r in got)
