@@ -163,6 +163,25 @@ def late_correction_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+ORDER_CORRECTIONS_SQL = """
+WITH winners AS (
+  SELECT order_id, run_date, quantity, sales_amount
+  FROM (SELECT *, row_number() OVER (PARTITION BY order_id, run_date
+                  ORDER BY landed_at DESC NULLS LAST, line_no DESC NULLS LAST, source_file DESC NULLS LAST) AS rn
+        FROM order_feed WHERE order_id IS NOT NULL AND run_date IS NOT NULL)
+  WHERE rn = 1
+), paired AS (
+  SELECT order_id, run_date, lag(run_date) OVER w AS previous_run_date,
+         lag(quantity) OVER w AS quantity_before, lag(sales_amount) OVER w AS sales_amount_before,
+         quantity AS quantity_after, sales_amount AS sales_amount_after
+  FROM winners WINDOW w AS (PARTITION BY order_id ORDER BY run_date)
+)
+SELECT * FROM paired
+WHERE previous_run_date IS NOT NULL
+  AND (quantity_after IS DISTINCT FROM quantity_before OR sales_amount_after IS DISTINCT FROM sales_amount_before)
+"""
+
+
 LATE_CORRECTION_REPORT_SQL = """
 WITH winners AS (
   SELECT order_id, run_date, quantity, sales_amount

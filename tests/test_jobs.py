@@ -26,6 +26,7 @@ CASES = [
     (feed_jobs.audit_columns, feed_jobs.AUDIT_COLUMNS_SQL),
     (feed_jobs.ensure_columns, feed_jobs.ENSURE_COLUMNS_SQL),
     (feed_jobs.union_versions, feed_jobs.UNION_VERSIONS_SQL),
+    (feed_jobs.order_corrections, feed_jobs.ORDER_CORRECTIONS_SQL),
     (feed_jobs.late_correction_report, feed_jobs.LATE_CORRECTION_REPORT_SQL),
     (history_jobs.reprice_products, history_jobs.REPRICE_PRODUCTS_SQL),
     (history_jobs.snapshot_diff, history_jobs.SNAPSHOT_DIFF_SQL),
