@@ -129,7 +129,7 @@ def language_references(docs: DataFrame, text: str = "text", language: str = "la
     if not totals:
         return []
     least = F.coalesce(*[F.when(F.col("lang") == t["lang"], t["n_words"] * rules.common_word_share) for t in totals])
-    body = F.lower(F.coalesce(F.col(text).cast("string"), F.lit("")))
+    body = F.coalesce(F.col(text).cast("string"), F.lit(""))
     words = docs.select(F.col(language).cast("string").alias("lang"), F.explode(words_of(body)).alias("word"))
     common = words.groupBy("lang", "word").count().filter(F.col("count") >= least).filter(F.col("word").rlike(r"^\p{L}+$"))
     found: dict[str, dict[str, int]] = {t["lang"]: {} for t in totals}
@@ -165,9 +165,8 @@ def with_distances(rows: DataFrame, references: list[LanguageReference]) -> Data
     at = {w: i for i, w in enumerate(vocabulary)}
     if not references:
         return rows.withColumns({"class_distance": F.lit(None).cast("double"), "word_distance": F.lit(None).cast("double")})
-    lowered = F.transform("words", F.lower)
     # Common words, each between two spaces of its own, so that a replacement counts them.
-    kept = F.concat(F.lit(" "), F.array_join(F.filter(lowered, lambda w: w.isin(vocabulary)), "  "), F.lit(" "))
+    kept = F.concat(F.lit(" "), F.array_join(F.filter("words", lambda w: w.isin(vocabulary)), "  "), F.lit(" "))
     rows = rows.withColumn("common", kept)
 
     def occurrences(word: str) -> Column:

@@ -5,11 +5,12 @@ Every function takes ``(spark, tables_dir)``; ``tables_dir`` holds the tables as
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import quality, simhash
+from starmart.llm import packing, pii, quality, simhash, toxicity
 from starmart.llm.tables import read_table
+from starmart.llm.tokens import tokenizer_path
 
 
 def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -24,3 +25,34 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     judged = quality.judge(docs, quality.language_references(docs))
     return judged.select(F.col("row.doc_id").alias("doc_id"), *[c for c in judged.columns if c != "row"])
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spans of personal data in every document, with counts per kind."""
+    found = pii.find(read_table(spark, tables_dir, "documents"))
+    base = ("email", "ip", "card", "phone")
+    return found.select(
+        F.col("row.doc_id").alias("doc_id"),
+        *[F.size(kind).cast("long").alias(f"n_{kind}") for kind in base],
+        F.sha2(pii.span_list(base), 256).alias("base_sha256"),
+        pii.span_list(tuple(k.name for k in pii.KINDS)).alias("spans"),
+    )
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in training sequences of 4096 tokens."""
+    return packing.pack(read_table(spark, tables_dir, "documents"), tokenizer_path("word_bpe_49k.json"))
+
+
+def held_out(parts: int, part: int) -> Column:
+    """Whether a document belongs to the share of ids that models never learn from."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts == part
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learnt from the labels of three quarters of the ids."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = toxicity.train(docs, read_table(spark, tables_dir, "labels"), ~held_out(4, 2))
+    scored = toxicity.with_score(docs.select("doc_id", "text"), model)
+    return scored.select("doc_id", held_out(4, 2).alias("held_out"), F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= 0.3).cast("int").alias("predicted"))
