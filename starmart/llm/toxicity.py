@@ -1,14 +1,14 @@
 """Toxicity of texts by a support vector machine over a gapped string kernel.
 
-The kernel compares short stretches of text by the three-letter subsequences they share, where up to two
-characters may lie between the letters; each skipped character lowers the weight. So ``id-iot`` and ``i d i o t`` stay
-close to the plain word. Landmark words span a Nyström approximation of the kernel. Because the kernel is a
+The kernel compares short stretches of text by the four-letter subsequences that their words share, where a
+character may lie between the letters, which lowers the weight. The start of a word counts as a letter. So a word with a character
+inserted stays close to the plain one. Punctuation inside words and spaces between single letters are skipped at no cost. Landmark words span a Nyström approximation of the kernel. Because the kernel is a
 sum over subsequences, the trained machine folds into one weight per subsequence, and a text's score is that
 of its worst stretch: one insult marks a long text.
 
 Labels belong to documents, not to the sentences that earned them. Training starts from sentences of toxic
-documents whose words clean documents lack. It then repeatedly takes the worst stretch of each toxic document as
-positive, also with characters inserted, and the worst stretches of clean documents as negative.
+documents: their words that clean documents lack are positive, also with a character inserted. Each round adds
+the worst stretches of clean documents as negative.
 """
 
 from __future__ import annotations
@@ -22,38 +22,53 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-GAPS = ((1, 2), (1, 3), (2, 3), (1, 4), (2, 4), (3, 4))
-DECAY = 0.8
+GAPS = ((1, 2, 3), (2, 3, 4), (1, 3, 4), (1, 2, 4))
+DECAY = 0.7
 STRETCH = 12
-SIZE = 32 ** 3
-LANDMARKS = 96
-ROUNDS = 4
+KINDS = 48
+SIZE = 1 << 17  # subsequences are hashed to this many weights
+LANDMARKS = 128
+ROUNDS = 5
 
-# Letters share 31 classes; 0 is everything else and matches nothing.
-CLASSES = np.zeros(256, np.int32)
+# Letters have 47 classes, bytes beyond ASCII 21 of them; 0 is everything else and matches nothing.
+CLASSES = np.zeros(256, np.int64)
 CLASSES[np.frombuffer(b"abcdefghijklmnopqrstuvwxyz", np.uint8)] = np.arange(1, 27)
 CLASSES[np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", np.uint8)] = np.arange(1, 27)
-CLASSES[128:] = 27 + np.arange(128) % 5
+CLASSES[128:] = 27 + np.arange(128) % 21
+BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+
+
+def letters(text: str | None) -> bytes:
+    """The text without punctuation, and without the spaces of spelled-out words."""
+    data = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
+    data = data[(CLASSES[data] > 0) | BLANK[data] | ((data >= 48) & (data < 58))]
+    blank = np.pad(BLANK[data], 2, constant_values=True)
+    single = ~blank[1:-1] & blank[:-2] & blank[2:]  # from one before the first to one after the last
+    return data[~(BLANK[data] & single[:-2] & single[2:])].tobytes()
 
 
 def subsequences(data: bytes) -> list[tuple[np.ndarray, float]]:
     """For each gap pattern, the subsequence that starts at each character, and the pattern's weight."""
-    c = np.pad(CLASSES[np.frombuffer(data, np.uint8)], (0, 4))
-    n = len(data)
+    data = np.frombuffer(data, np.uint8)
+    n, blank = len(data), BLANK[data]
+    c, word = np.pad(CLASSES[data], (0, 4)), np.pad(np.cumsum(blank), (0, 4), constant_values=-1)
+    first = np.where(blank, KINDS, c[:n])  # a blank stands for the start of the word after it
     found = []
-    for a, b in GAPS:
-        x, y, z = c[:n], c[a:a + n], c[b:b + n]
-        found.append((np.where((x > 0) & (y > 0) & (z > 0), x << 10 | y << 5 | z, 0), DECAY ** (b - 2)))
+    for gaps in GAPS:
+        code, whole = first, (first > 0) & (word[:n] == word[gaps[-1]:gaps[-1] + n])
+        for g in gaps:
+            code, whole = code * (KINDS + 1) + c[g:g + n], whole & (c[g:g + n] > 0)
+        hashed = (code * 0x9E3779B1 & 0xFFFFFFFF) % (SIZE - 1) + 1
+        found.append((np.where(whole, hashed, 0), DECAY ** (gaps[-1] - 3)))
     return found
 
 
-def features(stretch: str) -> np.ndarray:
-    """The kernel's feature vector of a stretch, of length one."""
-    v = np.zeros(SIZE, np.float32)
-    for index, weight in subsequences(stretch.encode("utf-8", "replace")):
-        np.add.at(v, index, weight)
-    v[0] = 0
-    return v / max(float(np.linalg.norm(v)), 1e-9)
+def features(stretch: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The kernel's feature vector of a stretch: subsequences and their weights."""
+    found = subsequences(stretch)
+    index, at = np.unique(np.concatenate([i for i, _ in found]), return_inverse=True)
+    value = np.bincount(at, np.repeat([w for _, w in found], len(stretch)), len(index)) * (index > 0)
+    return index, value
 
 
 def stretch_sums(data: bytes, weights: np.ndarray) -> np.ndarray:
@@ -71,22 +86,23 @@ class Model:
     slope: float
     middle: float
 
-    def worst(self, text: str | None, chunk: int = 1 << 20) -> tuple[float, int]:
-        """Highest weight of any stretch of the whole text, and where it ends."""
-        data, best, place = (text or "").encode("utf-8", "replace"), 0.0, 0
+    def worst(self, text: str | None, chunk: int = 1 << 20) -> tuple[float, bytes]:
+        """Highest weight of any stretch of the whole text, and that stretch."""
+        data, best, found = letters(text), 0.0, b""
         for start in range(0, len(data), chunk):  # chunks overlap by one stretch
             part = data[max(0, start - STRETCH - 4):start + chunk + 4]
             sums = stretch_sums(part, self.weights)
-            if (top := float(sums.max())) > best:
-                best, place = top, max(0, start - STRETCH - 4) + int(sums.argmax())
-        return best, place
+            end = int(sums.argmax())
+            if sums[end] > best:
+                best, found = float(sums[end]), part[max(0, end - STRETCH + 1):end + 5]
+        return best, found
 
     def score(self, text: str | None) -> float:
         """Toxicity from 0 to 1; texts without letters get the score of an empty one."""
         return float(1 / (1 + np.exp(-np.clip(self.slope * (self.worst(text)[0] - self.middle), -50, 50))))
 
 
-def support_vectors(x: np.ndarray, y: np.ndarray, steps: int = 400, penalty: float = 1e-3) -> np.ndarray:
+def support_vectors(x: np.ndarray, y: np.ndarray, steps: int = 800, penalty: float = 1e-3) -> np.ndarray:
     """Linear machine under squared hinge loss without intercept against a margin of 0 for empty text."""
     w, speed = np.zeros(x.shape[1]), np.zeros(x.shape[1])
     share = np.where(y > 0, 0.5 / max(1, (y > 0).sum()), 0.5 / max(1, (y < 0).sum()))
@@ -110,30 +126,29 @@ def fit(texts: list[str], toxic: list[int]) -> Model:
     common = [w for w, _ in seen[0].most_common(LANDMARKS - len(marks))]
     if not marks or not common:
         return Model(np.zeros(SIZE, np.float32), 1.0, 50.0)
-    basis = np.array([features(w) for w in marks + common], np.float64)
+    basis = np.zeros((len(marks) + len(common), SIZE), np.float32)
+    for row, mark in zip(basis, marks + common):
+        index, value = features(letters(mark))
+        row[index] = value / max(float(np.linalg.norm(value)), 1e-9)
     values, vectors = np.linalg.eigh(basis @ basis.T)
     strong = values > 1e-6 * values.max()
-    projection = basis.T @ (vectors[:, strong] / np.sqrt(values[strong]))  # subsequences to Nyström features
+    projection = basis.T @ (vectors[:, strong] / np.sqrt(values[strong])).astype(np.float32)  # subsequences to Nyström features
 
-    def spaced(word: str) -> list[str]:
+    def with_insertions(word: bytes) -> list[bytes]:
         half = len(word) // 2
-        return [word, ".".join(word), word[:half] + "-" + word[half:], word[:1] + "*" + word[1:]]
-
-    def stretch(text: str, end: int) -> str:
-        return text.encode("utf-8", "replace")[max(0, end - STRETCH + 1):end + 5].decode("utf-8", "ignore")
+        return [word, word[:half] + b"0" + word[half:], word[:1] + b"0" + word[1:]]
 
-    positive = [s for w in marks for s in spaced(w)]
-    negative = [w for w, _ in seen[0].most_common(2000)]
+    positive = [s for w in marks for s in with_insertions(letters(w))]
+    negative = [letters(w) for w, _ in seen[0].most_common(2000)]
     for _ in range(ROUNDS):
         units = positive + negative
-        raw = [features(u) for u in units]
-        x = np.array([v @ projection for v in raw])
+        x = np.array([value @ projection[index] for index, value in map(features, units)])
         y = np.r_[np.ones(len(positive)), -np.ones(len(negative))]
-        weights = (projection @ support_vectors(x, y)).astype(np.float32)
+        weights = (projection @ support_vectors(x, y).astype(np.float32))
         model = Model(weights, 1.0, 0.0)
         worst = [model.worst(t) for t in texts]
-        ranked = sorted((i for i in range(len(texts)) if not toxic[i]), key=lambda i: -worst[i][0])[:800]
-        negative = list(dict.fromkeys(negative + [stretch(texts[i], worst[i][1]) for i in ranked]))
+        ranked = sorted((i for i in range(len(texts)) if not toxic[i]), key=lambda i: -worst[i][0])[:1000]
+        negative += [worst[i][1] for i in ranked if worst[i][1]]  # those that stay bad count again
     clean = np.array([w for (w, _), label in zip(worst, toxic) if not label])
     bad = np.array([w for (w, _), label in zip(worst, toxic) if label])
     cuts = np.unique(np.r_[clean, bad])
@@ -159,7 +174,7 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column, per_class: int = 1
 
 def with_score(docs: DataFrame, model: Model, text: str = "text", name: str = "toxicity") -> DataFrame:
     """Add the toxicity of every whole text, replacing a column of that name. Null texts score as empty ones."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # one weight per subsequence: 128 KB
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # one weight per hashed subsequence: 512 KB
 
     @F.pandas_udf("double")
     def scores(texts: pd.Series) -> pd.Series:
