@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import packing, pii, quality, simhash, toxicity
+from starmart.llm import language, packing, pii, quality, simhash, toxicity, vectors, words
 from starmart.llm.tables import read_table
 from starmart.llm.tokens import tokenizer_path
 
@@ -56,3 +56,21 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = toxicity.with_score(docs.select("doc_id", "text"), model)
     return scored.select("doc_id", held_out(4, 2).alias("held_out"), F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main language of every document, learnt from four fifths of the ids."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    found = language.with_language(docs, language.learn(docs.filter(~held_out(5, 0))))
+    return found.select("doc_id", held_out(5, 0).alias("held_out"), "language.lang_pred", "language.score", "language.shares")
+
+
+def embedding_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and component of every embedding at a cosine of 0.93 or more within its label."""
+    return vectors.near_vectors(read_table(spark, tables_dir, "embeddings"), least_cosine=0.93)
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text they decode to."""
+    found = words.encode_and_decode(read_table(spark, tables_dir, "documents"), tokenizer_path("word_bpe_49k.json"))
+    return found.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -7,12 +7,13 @@ import random
 import corpus_pipeline
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
-WORDS = [a + b for a in "ba de fi go lu mi no pe ri so tu va".split() for b in "lan mer tis dor ven kal".split()]
+COMMON = "the of and to in is".split()
+PARTS = "ba de fi go lu mi no pe ri so tu va".split()
 
 
-def prose(seed: int, n: int = 80) -> str:
+def prose(seed: int, n: int = 150) -> str:
     draw = random.Random(seed)
-    return " ".join(draw.choice(WORDS) for _ in range(n)) + "."
+    return " ".join(draw.choice(COMMON) if i % 3 == 0 else "".join(draw.choices(PARTS, k=3)) for i in range(n)) + "."
 
 
 def test_each_stage_takes_effect(spark, scratch_dir):
