@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import language, packing, pii, quality, simhash, toxicity, vectors, words
+from starmart.llm import idfiles, language, packing, pii, quality, simhash, toxicity, vectors, warc, words
 from starmart.llm.tables import read_table
 from starmart.llm.tokens import tokenizer_path
 
@@ -72,5 +72,25 @@ def embedding_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
-    found = words.encode_and_decode(read_table(spark, tables_dir, "documents"), tokenizer_path("word_bpe_49k.json"))
-    return found.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = words.encode_and_decode(docs, tokenizer_path("word_bpe_49k.json"))
+    return found.select("doc_id", "encoded.n_tokens", F.sha2("encoded.ids", 256).alias("ids_sha256"),
+                        F.sha2("encoded.decoded", 256).alias("decoded_sha256"))
+
+
+def stored_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place and checksum of every document in token-id files, as read back from them."""
+    files = idfiles.write_ids(read_table(spark, tables_dir, "documents"), tokenizer_path("byte_bpe_50k.json"))
+    return idfiles.read_ids(files).drop("ids")
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of the web archives written from all pages, as read back from them."""
+    pages = read_table(spark, tables_dir, "pages")
+    found = warc.read_archives(warc.write_archives(pages))
+
+    def page_id(name: str) -> Column:
+        return F.nullif(F.split_part(F.col(name), F.lit(":"), F.lit(3)), F.lit("")).cast(pages.schema["page_id"].dataType)
+
+    return found.select(page_id("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                        page_id("refers_to").alias("refers_to"), "problem")

@@ -15,6 +15,8 @@ from tokenizers import Tokenizer
 
 # About 200 bytes an entry.
 CACHED_WORDS = 700_000
+# White space as tokenizers see it: without the four separator controls that Python adds.
+SPACE, SOLID = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -34,12 +36,23 @@ class CachedEncoder:
         self.tokenizer.no_truncation()
         self.white_space = white_space
         self.ids: dict[str | bytes, bytes] = {}
+        self.common: dict[str | bytes, bytes] = {}
+        self.pieces = {i: piece for piece, i in self.tokenizer.get_vocab(with_added_tokens=True).items()}
+
+    def start_from(self, common: dict[str | bytes, bytes]) -> None:
+        """Take over the ids of words that are encoded already."""
+        if common is not self.common:
+            self.common, self.ids = common, dict(common)
+
+    def decode(self, ids: bytes) -> str:
+        """What ``Tokenizer.decode(ids, skip_special_tokens=False)`` gives for a tokenizer without decoder: its pieces."""
+        return " ".join(map(self.pieces.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
     def words(self, text: str) -> list:
         if not self.white_space:
             return text.encode("utf-8", "replace").split()
-        if re.search(r"\s\s", text):
-            return re.findall(r"\s*\S+|\s+", text)
+        if re.search(SPACE + SPACE, text):
+            return re.findall(f"{SPACE}*{SOLID}+|{SPACE}+", text)
         first, *rest = text.replace("\n", " \n").split(" ")
         return [first, *[w if w[:1] == "\n" else " " + w for w in rest]]
 
@@ -47,8 +60,8 @@ class CachedEncoder:
         words = self.words(text or "")
         if new := list(set(words).difference(self.ids)):
             if len(self.ids) + len(new) > CACHED_WORDS:
-                self.ids = {}
-                new = list(set(words))
+                self.ids = dict(self.common)
+                new = list(set(words).difference(self.ids))
             texts = new if self.white_space else [w.decode("utf-8") for w in new]
             for word, found in zip(new, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
                 self.ids[word] = np.array(found.ids, "<u4").tobytes()

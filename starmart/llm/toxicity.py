@@ -29,6 +29,8 @@ KINDS = 48
 SIZE = 1 << 17  # subsequences are hashed to this many weights
 LANDMARKS = 128
 ROUNDS = 5
+# Log-likelihood ratio from which a word counts as typical of toxic documents rather than there by chance.
+LEAST_EVIDENCE = 15
 
 # Letters have 47 classes, bytes beyond ASCII 21 of them; 0 is everything else and matches nothing.
 CLASSES = np.zeros(256, np.int64)
@@ -121,8 +123,8 @@ def fit(texts: list[str], toxic: list[int]) -> Model:
     for parts, label in zip(sentences, toxic):
         seen[label].update({w.lower() for s in parts for w in re.findall(r"[^\W\d_]{3,}", s)})
     total = {k: max(1, toxic.count(k)) for k in (0, 1)}
-    odds = {w: n / total[1] * np.log((n / total[1]) / ((seen[0][w] + 0.5) / total[0])) for w, n in seen[1].items()}
-    marks = sorted((w for w in odds if odds[w] > 0), key=lambda w: (-odds[w], w))[:LANDMARKS * 2 // 3]
+    evidence = {w: n * np.log((n / total[1]) / ((seen[0][w] + 0.5) / total[0])) for w, n in seen[1].items()}
+    marks = sorted((w for w in evidence if evidence[w] > LEAST_EVIDENCE), key=lambda w: (-evidence[w], w))[:LANDMARKS * 2 // 3]
     common = [w for w, _ in seen[0].most_common(LANDMARKS - len(marks))]
     if not marks or not common:
         return Model(np.zeros(SIZE, np.float32), 1.0, 50.0)
@@ -152,7 +154,8 @@ def fit(texts: list[str], toxic: list[int]) -> Model:
     clean = np.array([w for (w, _), label in zip(worst, toxic) if not label])
     bad = np.array([w for (w, _), label in zip(worst, toxic) if label])
     cuts = np.unique(np.r_[clean, bad])
-    cuts = (cuts[1:] + cuts[:-1]) / 2 if len(cuts) > 1 else cuts
+    # Training has lowered the scores of its own clean documents, so a cut lies nearer to the toxic side of its gap.
+    cuts = (3 * cuts[1:] + cuts[:-1]) / 4 if len(cuts) > 1 else cuts
     missed, false = np.searchsorted(np.sort(bad), cuts) / len(bad), 1 - np.searchsorted(np.sort(clean), cuts) / len(clean)
     best = missed + false
     cut = float(np.median(cuts[best <= best.min() + 1e-9]))

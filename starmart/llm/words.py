@@ -1,7 +1,9 @@
 """BPE encoding and decoding through a table of distinct words.
 
-Words are split in Spark, each distinct word is encoded once, and its ids are joined back by position. For tokenizers that
-drop white space, a text's ids are its words' ids in order. Decoding looks every id up in the tokenizer's id-to-piece table.
+Spark splits all texts into words and counts them. Every distinct word that makes up a fixed share of the corpus is encoded once,
+and each worker joins the ids back by position. The share bounds the table, whatever the corpus size. A rarer word is
+encoded where it first occurs in a worker. For tokenizers that drop white space, a text's ids are its words' ids in order.
+Decoding joins every id with the tokenizer's table of pieces.
 """
 
 from __future__ import annotations
@@ -14,42 +16,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.quality import words_of
-from starmart.llm.tables import keep
 from starmart.llm.tokens import encoder
 
+# A word in the table makes up at least this share of all words, so the table has at most 400,000 words.
+LEAST_SHARE = 1 / 400_000
+LONGEST_WORD = 64
 
-def word_table(words: DataFrame, tokenizer: str) -> DataFrame:
-    """Ids of each distinct ``word``: their number, their little-endian bytes in hex, and the decoded pieces."""
+
+def word_table(docs: DataFrame, tokenizer: str, text: str = "text") -> dict[bytes, bytes]:
+    """Little-endian 32-bit ids of each common word, encoded once by the tasks that counted it."""
+    words = words_of(F.coalesce(F.col(text).cast("string"), F.lit("")))
+    total = docs.agg(F.sum(F.size(words))).first()[0] or 0
+    counts = docs.select(F.explode(words).alias("word")).filter(F.length("word") <= LONGEST_WORD).groupBy("word").count()
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokens = encoder(tokenizer, white_space=False).tokenizer
-        pieces = {i: piece for piece, i in tokens.get_vocab(with_added_tokens=True).items()}
         for batch in batches:
-            found = [e.ids for e in tokens.encode_batch_fast(batch["word"].tolist(), add_special_tokens=False)]
-            yield pd.DataFrame({"word": batch["word"], "n": [len(ids) for ids in found],
-                                "ids": [np.array(ids, "<u4").tobytes().hex() for ids in found],
-                                "pieces": [" ".join(pieces[i] for i in ids) for ids in found]})
+            found = tokens.encode_batch_fast(batch["word"].tolist(), add_special_tokens=False)
+            yield pd.DataFrame({"word": batch["word"], "ids": [np.array(e.ids, "<u4").tobytes() for e in found]})
 
-    return words.select("word").distinct().mapInPandas(encode, "word string, n long, ids string, pieces string")
+    common = counts.filter(F.col("count") >= max(2, total * LEAST_SHARE)).select("word")
+    rows = common.mapInPandas(encode, "word string, ids binary").collect()
+    return {r["word"].encode(): bytes(r["ids"]) for r in rows}
 
 
-def encode_and_decode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text: str = "text") -> DataFrame:
-    """Token ids of every whole text, and the text they decode to.
+def encode_and_decode(docs: DataFrame, tokenizer: str, text: str = "text", name: str = "encoded") -> DataFrame:
+    """Add the token ids of every whole text, and the text they decode to, as a struct ``name``.
 
-    Returns ``id_col``, ``n_tokens``, ``ids`` (binary, little-endian 32-bit) and ``decoded``. Null and empty texts have no ids and
-    decode to an empty text. Repeated rows stay repeated. Other columns are not returned.
+    Its fields are ``n_tokens``, ``ids`` (binary, little-endian 32-bit) and ``decoded``. Null and empty texts have no ids and
+    decode to an empty text. Rows are handled one by one, so repeated rows stay; a column called ``name`` is replaced.
     """
-    body = F.coalesce(F.col(text).cast("string"), F.lit(""))
-    rows = docs.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"), words_of(body).alias("words"))
-    placed = rows.select("id", "row", F.posexplode_outer("words").alias("position", "word"))
-    table = keep(word_table(docs.select(F.explode(words_of(body)).alias("word")), tokenizer), "word-ids")
-    joined = placed.join(table, "word", "left")
-    one = F.struct("position", "n", "ids", "pieces")
-    texts = joined.groupBy("row").agg(F.first("id").alias("id"), F.sort_array(F.collect_list(one)).alias("found"))
-    filled = F.filter("found", lambda w: w["n"] > 0)
-    return texts.select(
-        F.col("id").alias(id_col),
-        F.aggregate(filled, F.lit(0).cast("long"), lambda n, w: n + w["n"]).alias("n_tokens"),
-        F.unhex(F.array_join(F.transform(filled, lambda w: w["ids"]), "")).alias("ids"),
-        F.array_join(F.transform(filled, lambda w: w["pieces"]), " ").alias("decoded"),
-    )
+    shared = docs.sparkSession.sparkContext.broadcast(word_table(docs, tokenizer, text))
+
+    @F.pandas_udf("n_tokens long, ids binary, decoded string")
+    def encoded(texts: pd.Series) -> pd.DataFrame:
+        words = encoder(tokenizer, white_space=False)
+        words.start_from(shared.value)
+        ids = [words.encode(t) for t in texts]
+        return pd.DataFrame({"n_tokens": [len(i) // 4 for i in ids], "ids": ids, "decoded": [words.decode(i) for i in ids]})
+
+    return docs.withColumn(name, encoded(F.col(text).cast("string")))
