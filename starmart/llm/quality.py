@@ -209,6 +209,6 @@ def judge(docs: DataFrame, references: list[LanguageReference], text: str = "tex
     far = (F.col("class_distance") > rules.max_class_distance) | (F.col("word_distance") > rules.max_word_distance)
     rows = rows.withColumn("base_failed", failed)
     kept = ~F.col("base_failed") & ~F.coalesce(comparable & far, F.lit(False))
-    return rows.withColumn("kept", kept).select(
-        "row", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "class_distance", "word_distance",
-        "base_failed", "kept")
+    found = ("row", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "class_distance", "word_distance", "base_failed")
+    # Rows pass through a generator, since the optimizer would copy all of these expressions into a filter on a plain column.
+    return rows.select(F.inline_outer(F.array(F.struct(*found, kept.alias("kept")))))
