@@ -15,7 +15,8 @@ def normalize_email(email: Column | str, default: str = DEFAULT_EMAIL) -> Column
     locale of the executors.
     """
     c = F.col(email) if isinstance(email, str) else email
-    return F.coalesce(F.lower(c), F.lit(default))
+    # Each character is mapped by itself: sigma regardless of its place in a word, and dotted I to one letter.
+    return F.coalesce(F.lower(F.translate(c, "\u0130\u03a3", "i\u03c3")), F.lit(default))
 
 
 def vip_flag(is_vip: Column | str) -> Column:

@@ -181,7 +181,7 @@ def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_run_folder(spark, "csv_scan")
     bad.write.mode("errorifexists").parquet(root + "/quarantine")
     bad_headers.write.mode("errorifexists").parquet(root + "/bad_headers")
-    for row in spark.read.parquet(root + "/bad_headers").limit(100).collect():
+    for row in spark.read.parquet(root + "/bad_headers").toLocalIterator():
         log.warning("unexpected header in %s: %r", row["path"], row["header"])
     return good
 

@@ -171,15 +171,16 @@ BATCH_SCHEMA = StructType([
 
 
 def run_daily_batch(spark: SparkSession, tables_dir: str, root: str, run_date=None,
-                    run_ts: dt.datetime = DEFAULT_RUN_TS, fail_on_parity: bool = False) -> DataFrame:
+                    run_ts: dt.datetime | None = None, stop_on_failure: bool = True) -> DataFrame:
     """One day's load into ``root``: extract, build, gate, publish all or none, then parity.
 
-    Returns one row per table. The parity report is written beside the
-    tables after publishing; with ``fail_on_parity`` a failed figure raises
-    after the write.
+    Returns one row per table, for the newest run date of any feed unless one is given. Rows are stamped with ``run_ts``, by
+    default the current time. A failed gate raises before anything is published. The parity report is written beside the tables
+    after publishing, and a failed figure raises then. Without ``stop_on_failure`` both are only logged and reported.
     """
     frames = feeds.extract_sources(spark, tables_dir)
-    r = run_date or frames["sales"].agg(F.max("run_date")).first()[0]
+    run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
+    r = run_date or max(d for f in frames.values() if (d := f.agg(F.max("run_date")).first()[0]))
     rid = r.strftime("%Y%m%d")
     upto = F.lit(r).cast("date")
     sizes = feeds.source_sizes({k: v.filter(F.col("run_date") <= upto) for k, v in frames.items()})
@@ -191,6 +192,8 @@ def run_daily_batch(spark: SparkSession, tables_dir: str, root: str, run_date=No
     failure = quality.first_failure(report)
     if failure:
         log.error("run %s blocked by %s (%s violations)", rid, *failure)
+        if stop_on_failure:
+            quality.enforce_gate(report)
         counts = {name: df.count() for name, df in tables.items()}
         rows = [(name, rid, counts[name], False, failure[0]) for name in tables]
         return spark.createDataFrame(rows, BATCH_SCHEMA)
@@ -207,14 +210,14 @@ def run_daily_batch(spark: SparkSession, tables_dir: str, root: str, run_date=No
     failed = spark.read.parquet(parity_path).filter(~F.col("passed")).count()
     if failed:
         log.warning("run %s: %s KPI parity figures outside tolerance", rid, failed)
-        if fail_on_parity:
+        if stop_on_failure:
             raise AssertionError(f"KPI parity failed for {failed} figures in run {rid}")
     return spark.createDataFrame(rows, BATCH_SCHEMA)
 
 
 def daily_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The load for the newest run date into the shared warehouse folder."""
-    return run_daily_batch(spark, tables_dir, f"{work_root(spark)}/warehouse")
+    """The load for the newest run date into the shared warehouse folder, with its outcome as rows."""
+    return run_daily_batch(spark, tables_dir, f"{work_root(spark)}/warehouse", run_ts=DEFAULT_RUN_TS, stop_on_failure=False)
 
 
 # ------------------------------------------------------------------ backfill

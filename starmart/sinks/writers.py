@@ -67,7 +67,10 @@ def _fs(spark: SparkSession, path: str):
 
 
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small file through the cluster file system: temp file, then rename."""
+    """Replace a small file in one step: write a temporary file, then rename it over the target.
+
+    A stop at any point leaves the old content or the new one.
+    """
     fs, target = _fs(spark, path)
     jvm = spark.sparkContext._jvm
     tmp = jvm.org.apache.hadoop.fs.Path(path + f".tmp-{uuid.uuid4().hex}")
@@ -76,10 +79,11 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(target):
-        fs.delete(target, False)
-    if not fs.rename(tmp, target):
-        raise OSError(f"could not publish {path}")
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(context.makeQualified(tmp), context.makeQualified(target), options)
 
 
 def _read_text(spark: SparkSession, path: str) -> str | None:
@@ -106,7 +110,9 @@ def pointer_path(root: str, table: str) -> str:
 
 def publish(spark: SparkSession, tables: dict[str, DataFrame], root: str, run_id: str,
             layouts: dict[str, tuple[str, Sequence[str]]] | None = None) -> dict[str, str]:
-    """Write every table to a new version folder, then point each table at it.
+    """Write every table to a new version folder, then switch all of them at once.
+
+    One pointer file under ``root`` names the current folder of every table, so readers see all tables of a run or none.
 
     ``layouts`` optionally maps a table to ``(cluster_key, sort_columns)``.
     Nothing is switched unless every write succeeded; a rerun of the same run
@@ -124,14 +130,18 @@ def publish(spark: SparkSession, tables: dict[str, DataFrame], root: str, run_id
         else:
             df.write.mode("errorifexists").parquet(location)
         written[name] = location
-    for name, location in written.items():
-        _write_text(spark, pointer_path(root, name), json.dumps({"location": location, "run_id": run_id}))
+    tables_now = published(spark, root) | {name: {"location": location, "run_id": run_id} for name, location in written.items()}
+    _write_text(spark, f"{root.rstrip('/')}/_CURRENT", json.dumps(tables_now))
     return written
 
 
+def published(spark: SparkSession, root: str) -> dict[str, dict[str, str]]:
+    """Location and run id of every table published under ``root``."""
+    return json.loads(_read_text(spark, f"{root.rstrip('/')}/_CURRENT") or "{}")
+
+
 def current_location(spark: SparkSession, root: str, table: str) -> str | None:
-    text = _read_text(spark, pointer_path(root, table))
-    return json.loads(text)["location"] if text else None
+    return published(spark, root).get(table, {}).get("location")
 
 
 def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:

@@ -8,7 +8,6 @@ early when a feed is missing.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -135,9 +134,11 @@ def legacy_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "legacy_kpis")
 
 
+# Streams still read files this much older than the newest one; the default would skip those that land a week late.
+FEED_RETENTION = "3650d"
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path or path.startswith("file:"):
-        return os.path.exists(path.removeprefix("file:"))
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)

@@ -40,7 +40,7 @@ FACT_COLUMNS = ("order_id", "order_date", "customer_id", "product_id", "quantity
 
 def order_records(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The landed order files as a stream, oldest modification time first."""
-    reader = spark.readStream.schema(feeds.ORDER_FEED).option("latestFirst", "false")
+    reader = spark.readStream.schema(feeds.ORDER_FEED).option("latestFirst", "false").option("maxFileAge", feeds.FEED_RETENTION)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(landing_dir).select(*feeds.ORDER_FEED.fieldNames())
@@ -209,10 +209,12 @@ def daily_sales(spark: SparkSession, root: str) -> DataFrame:
 QUALITY_COLUMNS = ("records", "bad_date", "null_customer", "null_product", "negative_quantity", "negative_amount")
 
 
-def quality_counts(records: DataFrame, copy_window: str = "1 hour") -> DataFrame:
-    """Per run date: distinct records and violation counts, as a streaming aggregation."""
-    distinct = records.withWatermark("landed_at", copy_window).dropDuplicatesWithinWatermark(
-        ["source_file", "line_no"])
+def quality_counts(records: DataFrame) -> DataFrame:
+    """Per run date: distinct records and violation counts, as a streaming aggregation.
+
+    There is no watermark: a file counts however late it lands. The state keeps the key of every record.
+    """
+    distinct = records.dropDuplicates(["source_file", "line_no"])
     return distinct.groupBy("run_date").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(strict_date("order_date").isNull()).alias("bad_date"),

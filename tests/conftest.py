@@ -1,4 +1,4 @@
-"""Shared fixtures: a local session and DuckDB views over the same tables."""
+"""Shared fixtures: a local session and scratch folders."""
 
 from __future__ import annotations
 
@@ -9,17 +9,6 @@ import pytest
 
 from starmart.session import build_session
 
-FEED_TABLES = ("order_feed", "customer_feed", "product_feed", "file_drops", "legacy_kpis")
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def tables_dir(name: str) -> str:
-    """A data folder under TEST_DATA_DIR: ``sf0.001``, ``sf0.01``, ``sf0.1`` or ``odd``."""
-    return os.path.join(data_root(), name)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -42,15 +31,3 @@ def spark():
 def scratch_dir(spark):
     """A fresh folder for one test's writes."""
     return tempfile.mkdtemp(prefix="starmart-case-")
-
-
-def duck(folder: str):
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in FEED_TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con

@@ -9,8 +9,9 @@ import re
 
 import pytest
 
-from conftest import duck, tables_dir
 from compare import assert_same_rows, rows_key
+from tables import duck, tables_dir
+from starmart.functions.text import normalize_email
 from starmart.plans import file_jobs
 
 CASES = [
@@ -133,3 +134,23 @@ def test_csv_scan_sets_aside_bad_records(spark, scratch_dir):
     assert {r["record"].split(",")[0]: r["reasons"] for r in quarantined.collect()} == {
         "2": ["order_date"], "3": ["customer_id"], "4": ["sales_amount"]}
     assert [r["path"].rsplit("_", 1)[1] for r in headers.collect()] == ["c.csv"]
+
+
+def test_short_long_and_headerless_files_lose_nothing(spark):
+    """Made-up files: a record without its last field, a 200,000-character field, and a blank first line."""
+    head = ",".join(file_jobs.SALES_HEADER)
+    texts = {
+        "short": f"{head}\n1,2024-01-01,2,3,4\n5,2024-01-01,2,3,4,9.50\n",
+        "long": f"{head}\n{'7' * 200_000},2024-01-01,2,3,4,1.00\n6,2024-01-01,2,3,4,1.00\n",
+        "blank": f"\n{head}\n8,2024-01-01,2,3,4,1.00\n",
+    }
+    files = spark.createDataFrame([(k, bytearray(v.encode())) for k, v in texts.items()], "path string, content binary")
+    good, bad, headers = file_jobs.scan_sales_files(files)
+    assert {r["order_id"] for r in good.collect()} == {5, 6}
+    assert {(r["path"], r["record_no"], tuple(r["reasons"])) for r in bad.collect()} == {("short", 1, ("field_count",)), ("long", 1, ("order_id_range",))}
+    assert [r["path"] for r in headers.collect()] == ["blank"]
+
+
+def test_addresses_are_lowered_character_by_character(spark):
+    rows = spark.createDataFrame([("İΑΣ@X.Org",), (None,)], "email string").select(normalize_email("email")).collect()
+    assert [r[0] for r in rows] == ["iασ@x.org", "unknown@example.com"]

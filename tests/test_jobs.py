@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import duck, tables_dir
 from compare import assert_same_rows
+from tables import duck, tables_dir
 from starmart.plans import checks, feed_jobs, history_jobs, reconcile
 
 CASES = [

@@ -9,8 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import duck, tables_dir
 from compare import assert_same_rows, rows_key
+from tables import duck, tables_dir
 from starmart.plans import history_jobs, pipeline
 from starmart.sinks import writers
 from starmart.sources import feeds
@@ -75,26 +75,36 @@ def test_warehouse_table_loads_twice(spark):
 
 def test_daily_batch_blocks_on_gate(spark, scratch_dir):
     data = tables_dir("sf0.001")
-    rows = pipeline.run_daily_batch(spark, data, scratch_dir).collect()
-    assert {r["table_name"] for r in rows} == {"fact_sales", "dim_customer", "dim_product_scd2"}
-    failures = {r["gate_failure"] for r in rows}
-    published = {r["published"] for r in rows}
-    assert len(failures) == 1 and len(published) == 1
-    if published == {False}:
-        assert not os.path.exists(os.path.join(scratch_dir, "fact_sales"))
+    rows = pipeline.run_daily_batch(spark, data, scratch_dir, stop_on_failure=False).collect()
+    assert {(r["table_name"], r["published"]) for r in rows} == {(t, False) for t in ("fact_sales", "dim_customer", "dim_product_scd2")}
+    assert len({r["gate_failure"] for r in rows} - {None}) == 1
+    with pytest.raises(Exception, match=rows[0]["gate_failure"]):
+        pipeline.run_daily_batch(spark, data, scratch_dir)
+    assert writers.published(spark, scratch_dir) == {}
 
 
 def test_daily_batch_publishes_clean_day(spark, scratch_dir):
     # A run date early enough to precede any negative or keyless order.
     data = tables_dir("sf0.001")
     early = feeds.orders(spark, data).agg(F.min("run_date")).first()[0]
-    rows = pipeline.run_daily_batch(spark, data, scratch_dir, run_date=early).collect()
-    if all(r["published"] for r in rows):
-        for name in ("fact_sales", "dim_customer", "dim_product_scd2"):
-            assert writers.read_published(spark, scratch_dir, name).count() == [
-                r["row_count"] for r in rows if r["table_name"] == name][0]
-        again = pipeline.run_daily_batch(spark, data, scratch_dir, run_date=early).collect()
-        assert sorted(map(tuple, again)) == sorted(map(tuple, rows))
+    rows = pipeline.run_daily_batch(spark, data, scratch_dir, run_date=early, stop_on_failure=False).collect()
+    assert all(r["published"] for r in rows)
+    for r in rows:
+        assert writers.read_published(spark, scratch_dir, r["table_name"]).count() == r["row_count"]
+    with pytest.raises(AssertionError, match="parity"):
+        pipeline.run_daily_batch(spark, data, scratch_dir, run_date=early)
+
+
+def test_interrupted_publish_leaves_the_earlier_run(spark, scratch_dir, monkeypatch):
+    tables = {name: spark.range(3) for name in ("a", "b")}
+    writers.publish(spark, tables, scratch_dir, "first")
+    with monkeypatch.context() as patched:
+        patched.setattr(writers, "_write_text", lambda *_: (_ for _ in ()).throw(OSError("stopped")))
+        with pytest.raises(OSError, match="stopped"):
+            writers.publish(spark, {name: spark.range(9) for name in tables}, scratch_dir, "second")
+    assert [writers.read_published(spark, scratch_dir, name).count() for name in tables] == [3, 3]
+    writers.publish(spark, {"b": spark.range(5)}, scratch_dir, "third")
+    assert [writers.read_published(spark, scratch_dir, name).count() for name in tables] == [3, 5]
 
 
 def test_backfill_resumes_and_matches_batch(spark, scratch_dir):

@@ -7,7 +7,6 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import duck, tables_dir
 from starmart.operators import cube, history
 from starmart.operators.records import ORDER_PRECEDENCE, run_changes
 from starmart.operators.sampling import exact_sample, sample_size
