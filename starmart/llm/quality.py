@@ -4,14 +4,16 @@ Base rules: a document needs 50 words, and at most half of its words may lie in
 windows. Beyond these, a document's distributions must resemble those of a language: the shares of its
 character classes and of common words are compared with references per language, taken from the whole
 corpus, by Jensen-Shannon distance (base 2, from 0 to 1). A document is as far off as from the nearest
-language, since its language column may be missing or wrong. Short texts give noisy shares, so the
-comparison has a minimum length.
+language, since its language column may be missing or wrong. Word distances are relative to what a text
+without any common word would get from the same language, which is 1. Short texts give noisy shares, so the
+comparison has a minimum length, and the limit for words falls with the length.
 
 Words are runs of characters other than ASCII white space (``[^\x20\x09-\x0D]+``).
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -30,9 +32,13 @@ class Rules:
     max_repeat_percent: int = 50
     min_compared_words: int = 50
     max_class_distance: float = 0.26
-    max_word_distance: float = 0.42
+    # The limit for words is this plus the noise over the square root of the number of words: 0.93 at 50 words, 0.71 at 1,000.
+    max_word_distance: float = 0.65
+    word_noise: float = 2.0
     # A word is common when it makes up this share of a language's words, so a language has 200 at most.
     common_word_share: float = 0.005
+    # Common words need this share of a language together, or its texts cannot be told by them (scripts without blanks).
+    least_common_share: float = 0.1
     # A language needs this share of the corpus to serve as reference, so there are 100 at most.
     language_share: float = 0.01
 
@@ -159,9 +165,20 @@ def divergence(shares: Column, reference: list[float]) -> Column:
     return F.sqrt(F.greatest(total / 2, F.lit(0.0)))
 
 
-def with_distances(rows: DataFrame, references: list[LanguageReference]) -> DataFrame:
-    """Add ``class_distance`` and ``word_distance``, each to the nearest language (null without references or words)."""
-    vocabulary = sorted({w for r in references for w in r.words})
+def distance_without_common_words(common_share: float) -> float:
+    """Distance of a text without common words from a language where they have this share."""
+    rest = 1 - common_share
+    return math.sqrt((common_share + math.log2(2 / (1 + rest)) + (rest * math.log2(2 * rest / (1 + rest)) if rest > 0 else 0)) / 2)
+
+
+def with_distances(rows: DataFrame, references: list[LanguageReference], rules: Rules = Rules()) -> DataFrame:
+    """Add ``class_distance`` and ``word_distance``, each to the nearest language (null without references).
+
+    Texts that are or may be in a language without enough common words have no word distance.
+    """
+    worded = [r for r in references if sum(r.words.values()) >= rules.least_common_share]
+    wordless = [r.language for r in references if r not in worded]
+    vocabulary = sorted({w for r in worded for w in r.words})
     at = {w: i for i, w in enumerate(vocabulary)}
     if not references:
         return rows.withColumns({"class_distance": F.lit(None).cast("double"), "word_distance": F.lit(None).cast("double")})
@@ -180,13 +197,17 @@ def with_distances(rows: DataFrame, references: list[LanguageReference]) -> Data
     })
 
     def word_distance(reference: LanguageReference) -> Column:
-        own = F.array(*[F.get("shares", F.lit(at[w])) for w in reference.words]) if reference.words else F.array().cast("array<double>")
+        own = F.array(*[F.get("shares", F.lit(at[w])) for w in reference.words])
         rest = F.greatest(1 - F.aggregate(own, F.lit(0.0), lambda a, b: a + b), F.lit(0.0))
-        return divergence(F.concat(own, F.array(rest)), [*reference.words.values(), 1 - sum(reference.words.values())])
+        share = sum(reference.words.values())
+        return divergence(F.concat(own, F.array(rest)), [*reference.words.values(), 1 - share]) / distance_without_common_words(share)
 
+    nearest = F.array_min(F.array(*map(word_distance, worded))) if worded else F.lit(None).cast("double")
+    if wordless:
+        nearest = F.when(F.col("lang").isNotNull() & ~F.col("lang").isin(wordless), nearest)
     return rows.withColumns({
         "class_distance": F.array_min(F.array(*[divergence(F.col("classes"), list(r.classes)) for r in references])),
-        "word_distance": F.array_min(F.array(*[word_distance(r) for r in references])),
+        "word_distance": nearest,
     }).drop("common", "shares")
 
 
@@ -202,11 +223,11 @@ def judge(docs: DataFrame, references: list[LanguageReference], text: str = "tex
     """
     rows = measured(docs, text, language)
     rows = rows.withColumns({"n_dup_lines": repeated_lines(F.col("text")), "n_repeat_words": repeated_window_words(F.col("words"))})
-    rows = with_distances(rows, references)
+    rows = with_distances(rows, references, rules)
     failed = (F.col("n_words") < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words"))
     comparable = F.col("n_words") >= rules.min_compared_words
     comparable &= F.col("lang").isNull() | F.col("lang").isin([r.language for r in references])
-    far = (F.col("class_distance") > rules.max_class_distance) | (F.col("word_distance") > rules.max_word_distance)
+    far = (F.col("class_distance") > rules.max_class_distance) | (F.col("word_distance") > rules.max_word_distance + rules.word_noise / F.sqrt("n_words"))
     rows = rows.withColumn("base_failed", failed)
     kept = ~F.col("base_failed") & ~F.coalesce(comparable & far, F.lit(False))
     found = ("row", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "class_distance", "word_distance", "base_failed")
