@@ -61,6 +61,30 @@ def phone_digits(match: Column) -> Column:
     return F.length(digits_of(match)).between(9, 15)
 
 
+# Characters of an account number by country.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def account_pattern() -> str:
+    """Account numbers, at the length of their country, with a space allowed after every four characters.
+
+    What follows a number thus never becomes part of it. Countries without a known length get the longest run.
+    """
+    def rest(length: int) -> str:
+        groups, last = divmod(length - 4, 4)
+        return rf"(?:\x20?[A-Z0-9]{{4}}){{{groups}}}" + (rf"\x20?[A-Z0-9]{{{last}}}" if last else "")
+
+    known = [f"(?:{'|'.join(countries.split())})[0-9]{{2}}{rest(length)}" for length, countries in ACCOUNT_LENGTHS.items()]
+    others = (rf"(?!{'|'.join(' '.join(ACCOUNT_LENGTHS.values()).split())})[A-Z]{{2}}[0-9]{{2}}"
+              r"(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?")
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join([*known, others])})(?![A-Za-z0-9])"
+
+
 def mod_97(match: Column) -> Column:
     """Account number check: country and check digits moved to the end, letters as 10 to 35, remainder 1."""
     def passes(code: Column) -> Column:
@@ -82,8 +106,7 @@ KINDS = (
     Kind("card", r"[0-9](?:[\x20-]?[0-9]){12}", r"[0-9](?:[\x20-]?[0-9])++", luhn, 0.6, r"card|visa|credit|karte|carte|tarjeta"),
     # \+[0-9][\x20().0-9-]+[0-9]
     Kind("phone", r"\+[0-9]", r"\+[0-9][\x20().0-9-]+[0-9]", phone_digits, 0.5, r"phone|call|\btel|fax|mobile"),
-    Kind("iban", r"[A-Z]{2}[0-9]{2}", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
-         mod_97, 0.6, r"iban|account|konto|compte|cuenta"),
+    Kind("iban", r"[A-Z]{2}[0-9]{2}", account_pattern(), mod_97, 0.6, r"iban|account|konto|compte|cuenta"),
     Kind("ssn", r"[0-9]{3}-[0-9]{2}-[0-9]{4}", r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])",
          lambda m: F.lit(True), 0.2, r"\bssn\b|social security"),
 )

@@ -53,6 +53,14 @@ def test_checksums_and_context_decide_further_kinds(spark):
     assert [(r[1], r[2]) for r in sorted(rows, key=lambda r: texts.index(r["text"]))] == [(1, 0), (0, 0), (0, 1), (0, 0)]
 
 
+def test_account_numbers_end_at_the_length_of_their_country(spark):
+    numbers = ["ES91 2100 0418 4502 0005 1332", "AT61 1904 3002 3457 3201", "BE68 5390 0754 7034", "PL61109010140000071219812874",
+               "GB82 WEST 1234 5698 7654 32", "DE89 3704 0044 0532 0130 00"]
+    expected = {f"IBAN {n}{after}": f"IBAN [IBAN]{after}" for n in numbers for after in (" BIC CAIXESBB", " 12 EUR", " ABCD 1234", ".", "")}
+    found = pii.find(spark.createDataFrame([(t,) for t in expected], "text string"))
+    assert {r[0]: r[1] for r in found.select("text", pii.mask(found)).collect()} == expected
+
+
 def test_mask_replaces_spans_and_keeps_other_columns(spark):
     docs = spark.createDataFrame([("write to a@b.cd now", 3), (None, 4)], "text string, email int")
     found = pii.find(docs)
