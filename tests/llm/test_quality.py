@@ -6,7 +6,7 @@ import random
 
 from starmart.llm import quality
 
-COMMON = {"xx": "of the and to in is".split(), "yy": "der die und in zu ist".split()}
+COMMON = {"xx": "of the and to in is".split(), "yy": "der die und in zu ist".split(), "zz": "ja on ei se oli kun".split()}
 PARTS = "ba de fi go lu mi no pe ri so tu va".split()
 
 
@@ -30,3 +30,13 @@ def test_texts_without_common_words_are_rejected_and_prose_stays(spark):
     running = [(i, prose(i, 50 + 5 * i, lang), lang) for i in range(40) for lang in ["xx" if i % 2 else "yy"]]
     lists = [(100 + n, " ".join(rare_words(n, n)) + ".", lang) for n, lang in ((60, "xx"), (150, "yy"), (900, None))]
     assert kept(spark, running + lists) == set(range(40))
+
+
+def test_documents_of_small_languages_are_compared_too(spark):
+    large = [(i, prose(i, 20_000), "xx") for i in range(70)]
+    small = [(100 + i, prose(i, 600, "zz"), "zz" if i < 20 else None) for i in range(22)]  # under 1 % of the words
+    rare = [(200, prose(1, 100, "zz"), "qq")]  # too few for a reference
+    lists = [(300, " ".join(rare_words(1, 400)) + ".", "zz"), (301, " ".join(rare_words(2, 400)) + ".", None)]
+    noise = [(310 + i, "ba### $$$ %%% *** " * 3 + " ".join(f"{w}&&&&&&%%%%%%" for w in rare_words(i, 80)), lang)
+             for i, lang in enumerate(("zz", "qq", None))]
+    assert kept(spark, large + small + rare + lists + noise) == {*range(70), *range(100, 122), 200}
