@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import idfiles, language, packing, pii, quality, simhash, toxicity, vectors, warc, words
+from starmart.llm import idfiles, language, packing, pii, quality, resampling, sharding, simhash, toxicity, vectors, warc, words
 from starmart.llm.tables import read_table
 from starmart.llm.tokens import tokenizer_path
 
@@ -94,3 +94,15 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     return found.select(page_id("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
                         page_id("refers_to").alias("refers_to"), "problem")
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shard and slot of every document in 24 shards of equal row counts that keep equal texts together."""
+    placed = sharding.balanced_shards(read_table(spark, tables_dir, "documents"), shards=24)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weight of every document towards the benchmark passages, and the rank of the 5 percent drawn."""
+    docs, target = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")
+    return resampling.resample(docs, target, percent=5).select("doc_id", "n_features", "weight", "score", "rank", "n_words")
