@@ -20,7 +20,7 @@ from starmart.llm.tables import keep
 
 # Copies of a text that start in one shard are dealt into at most this many parts, which move as a whole.
 PARTS_PER_SHARD = 64
-NUMBERED_TOGETHER = 200_000
+NUMBERED_TOGETHER, LEAST_BUCKETS = 200_000, 64
 ROUNDS = 30
 # A shard that had to refuse documents opens again when it holds less than this share of its quota.
 FULL = 0.95
@@ -77,7 +77,7 @@ def gather_copies(parts: DataFrame, quota: np.ndarray, rounds: int = ROUNDS) ->
 
 def numbered(rows: DataFrame, key: str, total: int) -> DataFrame:
     """Add ``number``, which counts the rows of each value of ``key`` from 0, without gathering a common value in one task."""
-    buckets = max(1, total // NUMBERED_TOGETHER)
+    buckets = LEAST_BUCKETS + total // NUMBERED_TOGETHER
     rows = keep(rows.withColumn("bucket", F.floor(F.rand(11) * buckets).cast("int")), "shard-buckets")
     before = F.sum("count").over(Window.partitionBy(key).orderBy("bucket")) - F.col("count")
     bases = rows.groupBy(key, "bucket").count().select(F.col(key).alias("k"), F.col("bucket").alias("b"), before.alias("base"))
