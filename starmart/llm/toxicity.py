@@ -22,6 +22,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.tables import keep
+
 GAPS = ((1, 2, 3), (2, 3, 4), (1, 3, 4), (1, 2, 4))
 DECAY = 0.7
 STRETCH = 12
@@ -168,10 +170,12 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column, per_class: int = 1
 
     ``usable`` says which rows of ``docs`` may be learnt from. The sample is the rows with the smallest hashed ids.
     """
-    known = docs.select("doc_id", "text").filter(usable & (F.length("text") <= max_chars))
+    known = docs.filter(usable & (F.length("text") <= max_chars)).select("doc_id")
     known = known.join(labels.select("doc_id", "toxic").filter("toxic IN (0, 1)"), "doc_id")
-    rows = [r for label in (0, 1) for r in known.filter(F.col("toxic") == label)
-            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class).collect()]
+    chosen = [known.filter(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for label in (0, 1)]
+    # Ids are chosen before texts are touched, so only the sample's texts ever move.
+    ids = keep(chosen[0].union(chosen[1]), "toxicity-sample")
+    rows = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id").orderBy("doc_id").collect()
     return fit([r["text"] for r in rows], [int(r["toxic"]) for r in rows])
 
 

@@ -38,3 +38,11 @@ def test_each_stage_takes_effect(spark, scratch_dir):
     assert {r["doc_id"] for r in packed.select("doc_id").collect()} == clean
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.limit(0), scratch_dir).count() == 0
+
+
+def test_near_duplicates_with_repeated_and_missing_ids(spark, scratch_dir):
+    rows = [(None, prose(1)), (None, prose(2)), (None, prose(2)), (5, prose(3)), (5, prose(4)), (5, prose(4)), (None, prose(3)), (9, prose(3)), (7, None)]
+    spark.createDataFrame([(i, t, "xx", "s", 1) for i, t in rows], SCHEMA).write.parquet(f"{scratch_dir}/documents.parquet")
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.read.parquet(f"{scratch_dir}/documents.parquet"), scratch_dir)
+    want = [(None, prose(1)), (None, prose(2)), (5, prose(3)), (5, prose(4)), (7, None)]
+    assert sorted(kept.select("doc_id", "text").collect(), key=str) == sorted(want, key=str)
