@@ -28,15 +28,21 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of every near-duplicate group.
+    """The document with the smallest id of every near-duplicate group, or one without id where no other has one.
 
-    Of repeated rows one stays. Documents without id stay unless they resemble one that has an id.
+    Of repeated rows one stays.
     """
-    found = simhash.near_duplicates(docs, shingle_words=4, max_bits=4)
-    first = keep(found.filter("doc_id = component_id OR component_id IS NULL").select(F.col("doc_id").alias("first_id")), "kept-documents")
-    kept = docs.join(first, docs["doc_id"].eqNullSafe(first["first_id"]), "left_semi")
-    repeated = first.groupBy("first_id").count().filter("count > 1 AND first_id IS NOT NULL")
-    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id"])
+    row_key = F.xxhash64("doc_id", "text")
+    found = simhash.near_duplicates(docs.select(row_key.alias("row_key"), "text"), "row_key", shingle_words=4, max_bits=4)
+    ids = docs.select(row_key.alias("row_key"), "doc_id").groupBy("row_key", "doc_id").agg(F.count("*").alias("rows"))
+    order = F.struct(F.isnull("doc_id"), "doc_id", "row_key", "rows")
+    first = found.select("row_key", "component_id").distinct().join(ids, "row_key").groupBy("component_id").agg(F.min(order).alias("first"))
+    first = keep(first.select("first.row_key", "first.rows"), "kept-documents")
+    # Both sides are shuffled whatever their size: the list of kept documents grows with the corpus.
+    kept = docs.withColumn("row_key", row_key).join(first.hint("merge"), "row_key", "left_semi")
+    if not first.filter("rows > 1").isEmpty():
+        kept = kept.dropDuplicates(["row_key", "doc_id"])
+    return kept.drop("row_key")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
