@@ -2,13 +2,14 @@
 
 The kernel compares short stretches of text by the four-letter subsequences that their words share, where a
 character may lie between the letters, which lowers the weight. The start of a word counts as a letter. So a word with a character
-inserted stays close to the plain one. Punctuation inside words and spaces between single letters are skipped at no cost. Landmark words span a Nyström approximation of the kernel. Because the kernel is a
-sum over subsequences, the trained machine folds into one weight per subsequence, and a text's score is that
-of its worst stretch: one insult marks a long text.
-
-Labels belong to documents, not to the sentences that earned them. Training starts from sentences of toxic
-documents: their words that clean documents lack are positive, also with a character inserted. Each round adds
-the worst stretches of clean documents as negative.
+inserted stays close to the plain one (least so in the middle of a short word), and so do the forms of one stem. Digits and punctuation inside words and spaces between single letters
+are skipped at no cost. Landmark stretches span a Nyström approximation of the kernel. Because the kernel is a sum over
+subsequences, the trained machine folds into one weight per subsequence.
+
+The machine learns from the sentences of labelled documents. A label does not say which sentences earned it, so training starts
+from how much more often each subsequence occurs in sentences of toxic documents than in others. The stretches that look worst are
+the examples, and each round looks for them again with the machine trained so far. A text's score rests on its few worst stretches
+and its length, because a long clean text holds some chance hits. That last step is fitted on documents the machine has not seen.
 """
 
 from __future__ import annotations
@@ -25,14 +26,16 @@ from pyspark.sql import functions as F
 from starmart.llm.tables import keep
 
 GAPS = ((1, 2, 3), (2, 3, 4), (1, 3, 4), (1, 2, 4))
-DECAY = 0.7
+DECAY = 0.85
 STRETCH = 12
 KINDS = 48
 SIZE = 1 << 17  # subsequences are hashed to this many weights
-LANDMARKS = 128
-ROUNDS = 5
-# Log-likelihood ratio from which a word counts as typical of toxic documents rather than there by chance.
-LEAST_EVIDENCE = 15
+LANDMARKS = 256
+ROUNDS = 3
+# A text is judged by this many of its worst stretches.
+WORST = 3
+# So many sentences count as seen before with the average share of toxic ones, so rare subsequences prove little.
+PRIOR_SENTENCES = 20
 
 # Letters have 47 classes, bytes beyond ASCII 21 of them; 0 is everything else and matches nothing.
 CLASSES = np.zeros(256, np.int64)
@@ -43,9 +46,9 @@ BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
 def letters(text: str | None) -> bytes:
-    """The text without punctuation, and without the spaces of spelled-out words."""
+    """The text without digits and punctuation, and without the spaces of spelled-out words."""
     data = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
-    data = data[(CLASSES[data] > 0) | BLANK[data] | ((data >= 48) & (data < 58))]
+    data = data[(CLASSES[data] > 0) | BLANK[data]]
     blank = np.pad(BLANK[data], 2, constant_values=True)
     single = ~blank[1:-1] & blank[:-2] & blank[2:]  # from one before the first to one after the last
     return data[~(BLANK[data] & single[:-2] & single[2:])].tobytes()
@@ -84,26 +87,38 @@ def stretch_sums(data: bytes, weights: np.ndarray) -> np.ndarray:
     return total[STRETCH:] - total[:-STRETCH]
 
 
+def worst_stretches(data: bytes, weights: np.ndarray, chunk: int = 1 << 20) -> list[tuple[float, bytes]]:
+    """The ``WORST`` stretches of highest positive weight that do not overlap, with their weights."""
+    found = []
+    for start in range(0, len(data), chunk):
+        first = max(0, start - STRETCH - 4)  # chunks overlap by one stretch
+        sums = stretch_sums(data[first:start + chunk + 4], weights)
+        for _ in range(WORST):
+            end = int(sums.argmax())
+            if sums[end] <= 0:
+                break
+            found.append((float(sums[end]), first + end))
+            sums[max(0, end - STRETCH - 3):end + STRETCH + 4] = 0
+    apart: list[tuple[float, int]] = []
+    for weight, end in sorted(found, reverse=True):
+        if len(apart) < WORST and all(abs(end - other) > STRETCH for _, other in apart):
+            apart.append((weight, end))
+    return [(weight, data[max(0, end - STRETCH + 1):end + 5]) for weight, end in apart]
+
+
 @dataclass(frozen=True)
 class Model:
     weights: np.ndarray
-    slope: float
-    middle: float
-
-    def worst(self, text: str | None, chunk: int = 1 << 20) -> tuple[float, bytes]:
-        """Highest weight of any stretch of the whole text, and that stretch."""
-        data, best, found = letters(text), 0.0, b""
-        for start in range(0, len(data), chunk):  # chunks overlap by one stretch
-            part = data[max(0, start - STRETCH - 4):start + chunk + 4]
-            sums = stretch_sums(part, self.weights)
-            end = int(sums.argmax())
-            if sums[end] > best:
-                best, found = float(sums[end]), part[max(0, end - STRETCH + 1):end + 5]
-        return best, found
+    factors: np.ndarray  # of the worst stretches' weight, of the length's logarithm, and the constant
+    longest: int  # letters of the longest text learnt from; longer ones are judged like it
+
+    def inputs(self, data: bytes) -> list[float]:
+        length = np.count_nonzero(CLASSES[np.frombuffer(data, np.uint8)])
+        return [sum(w for w, _ in worst_stretches(data, self.weights)), float(np.log(100 + min(length, self.longest))), 1.0]
 
     def score(self, text: str | None) -> float:
         """Toxicity from 0 to 1; texts without letters get the score of an empty one."""
-        return float(1 / (1 + np.exp(-np.clip(self.slope * (self.worst(text)[0] - self.middle), -50, 50))))
+        return float(1 / (1 + np.exp(-np.clip(np.dot(self.factors, self.inputs(letters(text))), -50, 50))))
 
 
 def support_vectors(x: np.ndarray, y: np.ndarray, steps: int = 800, penalty: float = 1e-3) -> np.ndarray:
@@ -118,51 +133,63 @@ def support_vectors(x: np.ndarray, y: np.ndarray, steps: int = 800, penalty: flo
     return w
 
 
-def fit(texts: list[str], toxic: list[int]) -> Model:
+def logistic(x: np.ndarray, y: np.ndarray, penalty: float = 0.01, steps: int = 50) -> np.ndarray:
+    """Factors of a logistic regression, by Newton's method."""
+    factors = np.zeros(x.shape[1])
+    for _ in range(steps):
+        p = 1 / (1 + np.exp(-np.clip(x @ factors, -30, 30)))
+        curve = (x.T * (p * (1 - p) + 1e-6)) @ x + penalty * np.eye(len(factors))
+        factors -= np.linalg.solve(curve, x.T @ (p - y) + penalty * factors)
+    return factors
+
+
+def first_weights(texts: list[str], toxic: np.ndarray) -> np.ndarray:
+    """Log ratio of each subsequence's share in sentences of toxic documents to the average one. Repeated sentences of a text count once."""
+    seen, total = np.zeros((2, SIZE)), np.zeros(2)
+    for text, label in zip(texts, toxic):
+        sentences = dict.fromkeys(re.split(r"(?<=[.!?\n])\s", text))
+        total[label] += len(sentences)
+        for index, _ in subsequences(letters("\n".join(sentences))):
+            seen[label] += np.bincount(index, minlength=SIZE)
+    share = total[1] / total.sum()
+    weights = np.log((seen[1] + PRIOR_SENTENCES * share) / (seen.sum(axis=0) * share + PRIOR_SENTENCES * share))
+    weights[0] = 0
+    return weights.astype(np.float32)
+
+
+def fit(texts: list[str | None], toxic: list[int]) -> Model:
     """Train on labelled documents. Without any toxic or any clean one, every text scores near 0."""
-    sentences = [re.split(r"(?<=[.!?\n])\s", t or "") for t in texts]
-    seen: dict[int, Counter[str]] = {0: Counter(), 1: Counter()}
-    for parts, label in zip(sentences, toxic):
-        seen[label].update({w.lower() for s in parts for w in re.findall(r"[^\W\d_]{3,}", s)})
-    total = {k: max(1, toxic.count(k)) for k in (0, 1)}
-    evidence = {w: n * np.log((n / total[1]) / ((seen[0][w] + 0.5) / total[0])) for w, n in seen[1].items()}
-    marks = sorted((w for w in evidence if evidence[w] > LEAST_EVIDENCE), key=lambda w: (-evidence[w], w))[:LANDMARKS * 2 // 3]
-    common = [w for w, _ in seen[0].most_common(LANDMARKS - len(marks))]
-    if not marks or not common:
-        return Model(np.zeros(SIZE, np.float32), 1.0, 50.0)
-    basis = np.zeros((len(marks) + len(common), SIZE), np.float32)
-    for row, mark in zip(basis, marks + common):
-        index, value = features(letters(mark))
+    texts, toxic, rng = [t or "" for t in texts], np.array(toxic, np.int64), np.random.default_rng(0)
+    unseen = rng.random(len(texts)) < 0.3
+    if len({*toxic[unseen]}) < 2 or len({*toxic[~unseen]}) < 2:
+        unseen[:] = False
+    learnt = np.flatnonzero(~unseen)
+    if len({*toxic[learnt]}) < 2:
+        return Model(np.zeros(SIZE, np.float32), np.array([0.0, 0.0, -10.0]), 0)
+    data = [letters(t) for t in texts]
+
+    def examples(label: int) -> list[bytes]:
+        return [s for i in learnt if toxic[i] == label for _, s in worst_stretches(data[i], weights)]
+
+    weights = first_weights([texts[i] for i in learnt], toxic[learnt])
+    positive, negative = examples(1), examples(0)
+    marks = [group[i] for group, n in ((positive, LANDMARKS * 3 // 4), (negative, LANDMARKS // 4)) for i in rng.permutation(len(group))[:n]]
+    basis = np.zeros((len(marks), SIZE), np.float32)
+    for row, mark in zip(basis, marks):
+        index, value = features(mark)
         row[index] = value / max(float(np.linalg.norm(value)), 1e-9)
     values, vectors = np.linalg.eigh(basis @ basis.T)
-    strong = values > 1e-6 * values.max()
+    strong = values > 1e-4 * values.max()
     projection = basis.T @ (vectors[:, strong] / np.sqrt(values[strong])).astype(np.float32)  # subsequences to Nyström features
-
-    def with_insertions(word: bytes) -> list[bytes]:
-        half = len(word) // 2
-        return [word, word[:half] + b"0" + word[half:], word[:1] + b"0" + word[1:]]
-
-    positive = [s for w in marks for s in with_insertions(letters(w))]
-    negative = [letters(w) for w, _ in seen[0].most_common(2000)]
     for _ in range(ROUNDS):
-        units = positive + negative
-        x = np.array([value @ projection[index] for index, value in map(features, units)])
+        x = np.array([value @ projection[index] for index, value in map(features, positive + negative)])
         y = np.r_[np.ones(len(positive)), -np.ones(len(negative))]
-        weights = (projection @ support_vectors(x, y).astype(np.float32))
-        model = Model(weights, 1.0, 0.0)
-        worst = [model.worst(t) for t in texts]
-        ranked = sorted((i for i in range(len(texts)) if not toxic[i]), key=lambda i: -worst[i][0])[:1000]
-        negative += [worst[i][1] for i in ranked if worst[i][1]]  # those that stay bad count again
-    clean = np.array([w for (w, _), label in zip(worst, toxic) if not label])
-    bad = np.array([w for (w, _), label in zip(worst, toxic) if label])
-    cuts = np.unique(np.r_[clean, bad])
-    # Training has lowered the scores of its own clean documents, so a cut lies nearer to the toxic side of its gap.
-    cuts = (3 * cuts[1:] + cuts[:-1]) / 4 if len(cuts) > 1 else cuts
-    missed, false = np.searchsorted(np.sort(bad), cuts) / len(bad), 1 - np.searchsorted(np.sort(clean), cuts) / len(clean)
-    best = missed + false
-    cut = float(np.median(cuts[best <= best.min() + 1e-9]))
-    slope = 4 / max(float(np.median(bad)) - cut, 1e-3)
-    return Model(weights, slope, cut + np.log(0.7 / 0.3) / slope)  # the best cut scores 0.3
+        weights = projection @ support_vectors(x, y).astype(np.float32)
+        positive, negative = examples(1), negative + examples(0)  # clean stretches that stay bad count again
+    model = Model(weights, np.zeros(3), max(map(len, data)))
+    judged = np.flatnonzero(unseen) if unseen.any() else learnt
+    factors = logistic(np.array([model.inputs(data[i]) for i in judged]), toxic[judged])
+    return Model(weights, factors, model.longest)
 
 
 def train(docs: DataFrame, labels: DataFrame, usable: Column, per_class: int = 1500, max_chars: int = 20_000) -> Model:
