@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from starmart.llm.tables import keep
 
 GAPS = ((1, 2, 3), (2, 3, 4), (1, 3, 4), (1, 2, 4))
-DECAY = 0.85
+DECAY = 0.7
 STRETCH = 12
 KINDS = 48
 SIZE = 1 << 17  # subsequences are hashed to this many weights
