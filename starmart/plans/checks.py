@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import strict_date
 from starmart.operators import quality
 from starmart.operators.records import ORDER_PRECEDENCE, latest_per_key
+from starmart.operators.skew import join_lookup
 from starmart.plans.common import ORDERS_CTE, WITH_FACTS, order_facts
 from starmart.session import new_run_folder
 from starmart.sources import feeds
@@ -170,14 +171,14 @@ QUARANTINE_RULES = (
 def classify_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current orders with ``reasons``: every quarantine rule each one breaks.
 
-    Known keys are looked up in the distinct keys of each feed with a left
-    join; adaptive execution broadcasts the key set when it is small and
-    splits the hot customer's partition otherwise.
+    Known keys are looked up in the distinct keys of each feed.
     """
-    orders = latest_per_key(feeds.orders(spark, tables_dir), "order_id", ORDER_PRECEDENCE)
+    feed = feeds.orders(spark, tables_dir)
+    orders = latest_per_key(feed, "order_id", ORDER_PRECEDENCE)
     cust = feeds.customers(spark, tables_dir).select("customer_id").distinct().withColumn("_cust_known", F.lit(True))
     prod = feeds.products(spark, tables_dir).select("product_id").distinct().withColumn("_prod_known", F.lit(True))
-    joined = orders.join(cust, "customer_id", "left").join(prod, "product_id", "left")
+    joined = join_lookup(orders, cust, "customer_id", "order_id", feed)
+    joined = join_lookup(joined, prod, "product_id", "order_id", feed)
     tests = {
         "bad_date": strict_date("order_date").isNull(),
         "missing_customer": F.col("customer_id").isNull(),
@@ -193,14 +194,6 @@ def classify_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joined.withColumn("reasons", F.filter(flagged, lambda x: x.isNotNull())).drop("_cust_known", "_prod_known")
 
 
-def split_orders(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Loadable orders and quarantined ones; every order is in exactly one."""
-    classified = classify_orders(spark, tables_dir)
-    good = classified.filter(F.size("reasons") == 0).drop("reasons")
-    bad = classified.filter(F.size("reasons") > 0)
-    return good, bad
-
-
 def quarantine_bad_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantined orders with every broken rule and the first one.
 

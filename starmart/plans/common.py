@@ -18,12 +18,13 @@ from starmart.sources import feeds
 
 def order_facts(spark: SparkSession, tables_dir: str, customer: bool = False, product: bool = False,
                 run_date_upto=None) -> DataFrame:
-    facts = records.current_orders(feeds.orders(spark, tables_dir), run_date_upto)
+    feed = feeds.orders(spark, tables_dir)
+    facts = records.current_orders(feed, run_date_upto)
     facts = with_calendar(facts)
     if customer:
-        facts = enrich_customer(facts, records.customer_lookup(feeds.customers(spark, tables_dir), run_date_upto))
+        facts = enrich_customer(facts, records.customer_lookup(feeds.customers(spark, tables_dir), run_date_upto), feed)
     if product:
-        facts = enrich_product(facts, records.product_lookup(feeds.products(spark, tables_dir), run_date_upto))
+        facts = enrich_product(facts, records.product_lookup(feeds.products(spark, tables_dir), run_date_upto), feed)
         facts = with_gross_margin(facts)
     return facts
 

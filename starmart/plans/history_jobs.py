@@ -22,6 +22,7 @@ from starmart.operators.records import (
     snapshot_at,
 )
 from starmart.operators.sampling import exact_sample
+from starmart.operators.skew import join_lookup
 from starmart.plans.common import ORDERS_CTE, order_facts
 from starmart.session import new_run_folder
 from starmart.sinks import writers
@@ -283,18 +284,19 @@ SELECT * FROM returned UNION ALL SELECT * FROM deleted
 """
 
 
-def version_at(facts: DataFrame, hist: DataFrame, key: str, date_col: str, values: list[str]) -> DataFrame:
+def version_at(facts: DataFrame, hist: DataFrame, key: str, date_col: str, values: list[str], row_id: str,
+               counted: DataFrame | None = None) -> DataFrame:
     """Attach to each fact the values of its key's version valid at the date's 00:00 UTC.
 
     A left join on the key with the validity range as a join condition; the
     versions of one key never overlap, so each fact keeps exactly one row.
-    Skewed keys are split by adaptive execution's skew-join handling.
+    Facts of heavy keys, looked for in ``counted``, are dealt over several tasks by ``row_id``.
     """
-    h = hist.select(F.col(key).alias("_hk"), F.col("effective_date").alias("_eff"), F.col("end_date").alias("_end"),
+    h = hist.select(key, F.col("effective_date").alias("_eff"), F.col("end_date").alias("_end"),
                     *[F.col(v).alias(f"_v_{v}") for v in values])
     at = utc_midnight(F.col(date_col))
-    cond = (F.col(key) == F.col("_hk")) & (at >= F.col("_eff")) & (F.col("_end").isNull() | (at < F.col("_end")))
-    joined = facts.join(h, cond, "left")
+    cond = (at >= F.col("_eff")) & (F.col("_end").isNull() | (at < F.col("_end")))
+    joined = join_lookup(facts, h, key, row_id, counted, cond)
     return joined.select(*facts.columns, *[F.col(f"_v_{v}").alias(v) for v in values])
 
 
@@ -302,7 +304,8 @@ def point_in_time_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each order costed with the product version valid on its order date."""
     orders = order_facts(spark, tables_dir).select("order_id", "order_date", "product_id", "quantity", "sales_amount")
     hist = build_product_history(feeds.products(spark, tables_dir))
-    costed = version_at(orders, hist, "product_id", "order_date", ["unit_cost"])
+    costed = version_at(orders, hist, "product_id", "order_date", ["unit_cost"], "order_id",
+                        feeds.orders(spark, tables_dir))
     return costed.select(
         "order_id", "order_date", "product_id", "unit_cost",
         gross_margin("sales_amount", "quantity", "unit_cost").alias("gross_margin"),

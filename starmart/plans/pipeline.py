@@ -67,8 +67,8 @@ def build_tables(spark: SparkSession, tables_dir: str, run_date=None,
 
     fact = history_jobs.fact_rows(orders)
     fact = with_calendar(fact)
-    fact = enrich_customer(fact, customer_lookup(customers))
-    fact = with_gross_margin(enrich_product(fact, product_lookup(products)))
+    fact = enrich_customer(fact, customer_lookup(customers), orders)
+    fact = with_gross_margin(enrich_product(fact, product_lookup(products), orders))
     fact = with_audit_columns(fact, run_ts).select(*FACT_OUT)
 
     dim_customer = with_audit_columns(history_jobs.customer_dimension(customers), run_ts)

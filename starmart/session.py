@@ -57,17 +57,6 @@ def work_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/starmart"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Point ``SparkContext`` checkpoints at the configured shared folder."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    target = spark.conf.get("spark.checkpoint.dir", None) or work_root(spark) + "/checkpoints"
-    sc.setCheckpointDir(target)
-    return target
-
-
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the work root, unique to this call."""
     return f"{work_root(spark)}/{purpose}/{uuid.uuid4().hex}"
