@@ -87,19 +87,27 @@ def _pair_zones(files: DataFrame, value) -> DataFrame:
 
 
 def reconcile_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every landing file paired with its staged copy by run date and name, with status."""
-    paired = _pair_zones(feeds.file_drops(spark, tables_dir), lf.data_rows())
+    """Every landing file paired with its staged copy by run date and name, with status.
+
+    A load acts on the status: ``landed_load.run_landed_load`` loads no run date with a missing or differing copy.
+    """
+    report = reconcile_files(feeds.file_drops(spark, tables_dir))
+    outcome = reconcile_outcome(report)
+    if outcome:
+        log.error("landing and stage disagree: exit status %s", outcome)
+    return report
+
+
+def reconcile_files(files: DataFrame) -> DataFrame:
+    """Row counts of every landing file and its staged copy, and whether the copy is ``ok``, ``missing`` or a ``mismatch``."""
+    paired = _pair_zones(files, lf.data_rows())
     status = (
         F.when(F.col("_stage").isNull(), F.lit("missing"))
         .when(F.col("_land") != F.col("_stage"), F.lit("mismatch"))
         .otherwise(F.lit("ok"))
     )
-    report = paired.select("run_date", "file_name", F.col("_land").alias("landing_rows"),
-                           F.col("_stage").alias("stage_rows"), status.alias("status"))
-    outcome = reconcile_outcome(report)
-    if outcome:
-        log.error("landing and stage disagree: exit status %s", outcome)
-    return report
+    return paired.select("run_date", "file_name", F.col("_land").alias("landing_rows"),
+                         F.col("_stage").alias("stage_rows"), status.alias("status"))
 
 
 def reconcile_outcome(report: DataFrame) -> int:
@@ -137,6 +145,7 @@ def scan_sales_files(files: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]
     bad_headers = recs.filter(~F.col("header_ok")).select("path", "header")
     recs = recs.filter(F.col("header_ok"))
     checks = {
+        "encoding": ~F.col("is_utf8"),
         "field_count": F.size("fields") != 6,
         "order_id": lf.field(0).isNotNull() & ~lf.field(0).rlike(INT_PATTERN),
         "order_date": lf.field(1).isNotNull() & strict_date(lf.field(1)).isNull(),
@@ -146,7 +155,7 @@ def scan_sales_files(files: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]
         "sales_amount": lf.field(5).isNotNull() & ~lf.field(5).rlike(MONEY_PATTERN),
     }
     typed = recs.select(
-        "path", "record_no", "fields",
+        "path", "record_no", "fields", "is_utf8",
         lf.field(0).try_cast("bigint").alias("order_id"),
         strict_date(lf.field(1)).alias("order_date"),
         lf.field(2).try_cast("bigint").alias("customer_id"),
@@ -165,7 +174,7 @@ def scan_sales_files(files: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]
     reasons = [F.when(cond, F.lit(name)) for name, cond in checks.items()]
     reasons += [F.when(cond, F.lit(f"{name}_range")) for name, cond in overflow.items()]
     typed = typed.withColumn("_reasons", F.filter(F.array(*reasons), lambda x: x.isNotNull()))
-    good = typed.filter(F.size("_reasons") == 0).select("path", *SALES_HEADER)
+    good = typed.filter(F.size("_reasons") == 0).select("path", "record_no", *SALES_HEADER)
     bad = typed.filter(F.size("_reasons") > 0).select("path", "record_no", F.array_join("fields", ",").alias("record"),
                                                        F.col("_reasons").alias("reasons"))
     return good, bad, bad_headers
@@ -183,25 +192,36 @@ def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     bad_headers.write.mode("errorifexists").parquet(root + "/bad_headers")
     for row in spark.read.parquet(root + "/bad_headers").toLocalIterator():
         log.warning("unexpected header in %s: %r", row["path"], row["header"])
-    return good
+    return good.drop("record_no")
 
 
-def landing_scan(spark: SparkSession, tables_dir: str, run_date=None) -> DataFrame:
-    """Typed customer records of one run date's landed customer files (all run dates by default)."""
-    files = _zone_files(spark, tables_dir, "customer_", run_date)
-    files = files.filter(lf.file_name().endswith(".csv"))
+def scan_customer_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed customer records, and the records that do not parse with their reasons. Files with another header give neither."""
     recs = lf.csv_records(files, CUSTOMER_HEADER).filter(F.col("header_ok"))
-    vip = lf.field(3)
-    cid = lf.field(0)
-    ok = (F.size("fields") == 4) & (cid.isNull() | (cid.rlike(INT_PATTERN) & cid.try_cast("bigint").isNotNull()))
-    ok = ok & (vip.isNull() | vip.isin("0", "1"))
-    return recs.filter(ok).select(
-        lf.file_name("path").alias("file_name"),
-        lf.field(0).try_cast("bigint").alias("customer_id"),
-        lf.field(1).alias("email"),
-        lf.field(2).alias("region"),
-        vip_flag(vip.try_cast("int")).alias("is_vip"),
-    )
+    key, vip = lf.field(0), lf.field(3)
+    checks = {
+        "encoding": ~F.col("is_utf8"),
+        "field_count": F.size("fields") != 4,
+        "customer_id": key.isNotNull() & ~F.coalesce(key.rlike(INT_PATTERN) & key.try_cast("bigint").isNotNull(), F.lit(False)),
+        "is_vip": vip.isNotNull() & ~vip.isin("0", "1"),
+    }
+    recs = recs.withColumn("reasons", F.filter(F.array(*[F.when(c, F.lit(name)) for name, c in checks.items()]), lambda r: r.isNotNull()))
+    good = recs.filter(F.size("reasons") == 0).select(
+        "path", "record_no", key.try_cast("bigint").alias("customer_id"), lf.field(1).alias("email"), lf.field(2).alias("region"),
+        vip.try_cast("int").alias("is_vip"))
+    bad = recs.filter(F.size("reasons") > 0).select("path", "record_no", F.array_join("fields", ",").alias("record"), "reasons")
+    return good, bad
+
+
+def landing_scan(spark: SparkSession, tables_dir: str, run_date=None) -> DataFrame:
+    """Typed customer records of one run date's landed customer files (all run dates by default).
+
+    Records that do not parse are written to a quarantine with path, record number and reasons.
+    """
+    files = _zone_files(spark, tables_dir, "customer_", run_date).filter(lf.file_name().endswith(".csv"))
+    good, bad = scan_customer_files(files)
+    bad.write.mode("errorifexists").parquet(new_run_folder(spark, "landing_scan") + "/quarantine")
+    return good.select(lf.file_name("path").alias("file_name"), "customer_id", "email", "region", vip_flag("is_vip").alias("is_vip"))
 
 
 def _with_files(body: str) -> str:

@@ -24,7 +24,7 @@ from starmart.operators.records import (
 from starmart.operators.sampling import exact_sample
 from starmart.operators.skew import join_lookup
 from starmart.plans.common import ORDERS_CTE, order_facts
-from starmart.session import new_run_folder
+from starmart.session import feed_root, new_run_folder
 from starmart.sinks import writers
 from starmart.sources import feeds
 
@@ -354,8 +354,8 @@ def upsert_published(spark: SparkSession, root: str, table: str, merge, updates:
 
 
 def customer_dim_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The customer dimension after merging every change file into it by customer_id."""
-    root = new_run_folder(spark, "customer_dim_upsert")
+    """The customer dimension after merging every change file into it by customer_id; the table is kept between runs."""
+    root = feed_root(spark, tables_dir, "customer_dim_upsert")
     return upsert_published(spark, root, "dim_customer", upsert_customers, feeds.customers(spark, tables_dir))
 
 
@@ -387,8 +387,8 @@ def upsert_facts(fact: DataFrame | None, order_records: DataFrame) -> DataFrame:
 
 
 def fact_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The order fact after merging every landed record into it by order_id."""
-    root = new_run_folder(spark, "fact_upsert")
+    """The order fact after merging every landed record into it by order_id; the table is kept between runs."""
+    root = feed_root(spark, tables_dir, "fact_upsert")
     return upsert_published(spark, root, "fact_sales", upsert_facts, feeds.orders(spark, tables_dir))
 
 

@@ -9,9 +9,9 @@ resumable ledger. Writers publish all tables of a run or none.
 from __future__ import annotations
 
 import datetime as dt
-import json
 import logging
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,7 +44,7 @@ FACT_OUT = (
     "region", "is_vip", "category", "unit_cost", "gross_margin", "etl_run_id", "ingestion_ts",
 )
 HISTORY_LAYOUT = ("product_id", ("product_id", "effective_date"))
-FACT_LAYOUT = ("order_id", ("order_date",))
+STAR_LAYOUTS = {"dim_product_scd2": HISTORY_LAYOUT, "fact_sales": ("order_id", ("order_date",))}
 
 
 def latest_run_date(spark: SparkSession, tables_dir: str):
@@ -89,10 +89,7 @@ def build_star(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_star(spark: SparkSession, tables: dict[str, DataFrame], root: str, run_id: str) -> dict[str, str]:
     """Publish the three tables together; history and fact get their clustered layouts."""
-    return writers.publish(
-        spark, tables, root, run_id,
-        layouts={"dim_product_scd2": HISTORY_LAYOUT, "fact_sales": FACT_LAYOUT},
-    )
+    return writers.publish(spark, tables, root, run_id, STAR_LAYOUTS)
 
 
 def load_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -172,7 +169,7 @@ BATCH_SCHEMA = StructType([
 
 def run_daily_batch(spark: SparkSession, tables_dir: str, root: str, run_date=None,
                     run_ts: dt.datetime | None = None, stop_on_failure: bool = True) -> DataFrame:
-    """One day's load into ``root``: extract, build, gate, publish all or none, then parity.
+    """One day's load into ``root``: extract, build and write, gate, publish all or none, then parity.
 
     Returns one row per table, for the newest run date of any feed unless one is given. Rows are stamped with ``run_ts``, by
     default the current time. A failed gate raises before anything is published. The parity report is written beside the tables
@@ -187,24 +184,24 @@ def run_daily_batch(spark: SparkSession, tables_dir: str, root: str, run_date=No
     for row in sizes.collect():
         log.info("run %s source %s: %s files, %s records", rid, row["source"], row["files"], row["records"])
 
-    tables = build_tables(spark, tables_dir, r, run_ts)
-    report = quality.gate_report(tables["fact_sales"])
+    # Write, audit, publish: the tables are computed once, and the gate judges the files that readers will get.
+    written = writers.write_version(build_tables(spark, tables_dir, r, run_ts), root, rid, STAR_LAYOUTS)
+    fact = spark.read.parquet(written["fact_sales"])
+    report = quality.gate_report(fact)
     failure = quality.first_failure(report)
+    rows = [(name, rid, spark.read.parquet(loc).count(), failure is None, failure and failure[0]) for name, loc in written.items()]
     if failure:
         log.error("run %s blocked by %s (%s violations)", rid, *failure)
+        writers.discard(spark, written)
         if stop_on_failure:
-            quality.enforce_gate(report)
-        counts = {name: df.count() for name, df in tables.items()}
-        rows = [(name, rid, counts[name], False, failure[0]) for name in tables]
+            raise quality.QualityGateError(*failure)
         return spark.createDataFrame(rows, BATCH_SCHEMA)
 
     from starmart.plans.checks import log_gate_success
 
-    log_gate_success(tables["fact_sales"])
-    locations = publish_star(spark, tables, root, rid)
-    rows = [(name, rid, spark.read.parquet(loc).count(), True, None) for name, loc in locations.items()]
-    parity = reconcile.kpi_parity_of(spark, spark.read.parquet(locations["fact_sales"]),
-                                     feeds.legacy_kpis(spark, tables_dir))
+    log_gate_success(fact)
+    writers.switch(spark, root, rid, written)
+    parity = reconcile.kpi_parity_of(spark, fact, feeds.legacy_kpis(spark, tables_dir))
     parity_path = f"{root.rstrip('/')}/_parity/run_id={rid}"
     parity.write.mode("overwrite").parquet(parity_path)
     failed = spark.read.parquet(parity_path).filter(~F.col("passed")).count()
@@ -222,17 +219,14 @@ def daily_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ backfill
 
-def _ledger_path(root: str) -> str:
-    return f"{root.rstrip('/')}/_ledger"
-
-
-def _done_dates(spark: SparkSession, root: str) -> set:
-    text = writers._read_text(spark, _ledger_path(root) + "/done.json")
-    return set(json.loads(text)) if text else set()
+def feed_files(feed: DataFrame, name: str) -> DataFrame:
+    """The files whose records a feed holds."""
+    return feed.select(F.lit(name).alias("feed"), "run_date", "source_file").distinct()
 
 
-def _mark_done(spark: SparkSession, root: str, done: set) -> None:
-    writers._write_text(spark, _ledger_path(root) + "/done.json", json.dumps(sorted(done)))
+def only_from(feed: DataFrame, files: DataFrame, name: str) -> DataFrame:
+    """Records of a feed that came in ``files``."""
+    return feed.join(files.filter(F.col("feed") == name).select("run_date", "source_file"), ["run_date", "source_file"], "left_semi")
 
 
 def step_starts(run_dates: list, step: str) -> list[list]:
@@ -254,56 +248,48 @@ def backfill(spark: SparkSession, tables_dir: str, root: str, step: str = "day",
              stop_after: int | None = None) -> DataFrame:
     """Replay the feeds run date by run date into published state tables.
 
-    Each step merges the step's records into the previous state: orders and
-    customers keep their latest record per key, and each product snapshot is
-    merged into the type-2 history at its run date. After each step the new
-    state is published and the step's dates are added to a ledger, so a
-    rerun resumes at the first unfinished date. The merges make the result
-    independent of how dates are grouped into steps. ``stop_after`` ends the
-    run after that many steps (to exercise resuming).
+    Each step merges the files of its run dates that were not loaded before into the previous state: orders and
+    customers keep their latest record per key, and each product snapshot is merged into the type-2 history at its run date.
+    The list of loaded files is published together with the state, so a rerun resumes where the last one stopped, and a file that
+    landed after its run date was replayed still gets in. The merges make the result independent of how dates are grouped
+    into steps. ``stop_after`` ends the run after that many steps (to exercise resuming).
     """
-    orders_all = feeds.orders(spark, tables_dir)
-    customers_all = feeds.customers(spark, tables_dir)
-    products_all = feeds.products(spark, tables_dir)
-    dates = [r[0] for r in orders_all.select("run_date").union(customers_all.select("run_date"))
-             .union(products_all.select("run_date")).distinct().collect()]
-    done = _done_dates(spark, root)
-    steps_run = 0
-    for group in step_starts(dates, step):
-        todo = [d for d in group if d.isoformat() not in done]
-        if not todo:
-            continue
-        lo, hi = F.lit(min(todo)).cast("date"), F.lit(max(todo)).cast("date")
-        in_step = (F.col("run_date") >= lo) & (F.col("run_date") <= hi)
-        state = {}
-        prev_orders = _published_or_none(spark, root, "order_state")
-        new_orders = orders_all.filter(in_step)
-        merged = new_orders if prev_orders is None else prev_orders.unionByName(new_orders)
-        state["order_state"] = latest_per_key(merged, "order_id", ORDER_PRECEDENCE)
-        prev_cust = _published_or_none(spark, root, "customer_state")
-        new_cust = customers_all.filter(in_step)
-        merged_c = new_cust if prev_cust is None else prev_cust.unionByName(new_cust)
-        state["customer_state"] = latest_per_key(merged_c, "customer_id", CUSTOMER_PRECEDENCE)
-        hist = _published_or_none(spark, root, "dim_product_scd2")
-        snap_dates = sorted({r[0] for r in products_all.filter(in_step).select("run_date").distinct().collect()})
-        for sd in snap_dates:
-            snap = history_jobs._snap(spark, tables_dir, sd)
-            at = F.lit(dt.datetime(sd.year, sd.month, sd.day, tzinfo=dt.timezone.utc)).cast("timestamp")
-            if hist is None:
-                hist = history_jobs._init(snap, sd)
-            else:
-                hist = hist_ops.scd2_merge(hist, snap, "product_id", history_jobs.TRACKED, at, "product_sk")
-        if hist is not None:
-            state["dim_product_scd2"] = hist.select(*history_jobs.HISTORY_OUT)
-        publish_star_state(spark, state, root, max(todo).strftime("%Y%m%d"))
-        done |= {d.isoformat() for d in todo}
-        _mark_done(spark, root, done)
-        steps_run += 1
-        if stop_after is not None and steps_run >= stop_after:
-            break
+    frames = {"orders": feeds.orders(spark, tables_dir), "customers": feeds.customers(spark, tables_dir),
+              "products": feeds.products(spark, tables_dir)}
+    files = reduce(DataFrame.union, [feed_files(feed, name) for name, feed in frames.items()])
+    loaded = _published_or_none(spark, root, "loaded_files")
+    waiting = files if loaded is None else files.join(loaded, loaded.columns, "left_anti")
+    dates = [r[0] for r in waiting.select("run_date").distinct().collect()]
+    for group in step_starts(dates, step)[:stop_after]:
+        loaded = _published_or_none(spark, root, "loaded_files")
+        new = waiting.filter(F.col("run_date").between(F.lit(group[0]), F.lit(group[-1])))
+        state = {"loaded_files": new if loaded is None else loaded.unionByName(new)}
+        for table, feed, key, precedence in (("order_state", "orders", "order_id", ORDER_PRECEDENCE),
+                                             ("customer_state", "customers", "customer_id", CUSTOMER_PRECEDENCE)):
+            before, records = _published_or_none(spark, root, table), only_from(frames[feed], new, feed)
+            state[table] = latest_per_key(records if before is None else before.unionByName(records), key, precedence)
+        snapshots = sorted(r[0] for r in new.filter("feed = 'products'").select("run_date").distinct().collect())
+        if snapshots:
+            state["dim_product_scd2"] = _history_with(spark, tables_dir, root, loaded, snapshots).select(*history_jobs.HISTORY_OUT)
+        publish_star_state(spark, state, root, group[-1].strftime("%Y%m%d"))
     return backfill_fact(spark, root)
 
 
+def _history_with(spark: SparkSession, tables_dir: str, root: str, loaded: DataFrame | None, snapshots: list) -> DataFrame:
+    """The published product history with more snapshots merged in; rebuilt when one of them is not newer than those it has."""
+    hist = _published_or_none(spark, root, "dim_product_scd2")
+    if hist is not None:
+        newest = loaded.filter("feed = 'products'").agg(F.max("run_date")).first()[0]
+        if snapshots[0] <= newest:
+            return history_jobs.build_product_history(feeds.products(spark, tables_dir), max(newest, snapshots[-1]))
+    for date in snapshots:
+        snap = history_jobs._snap(spark, tables_dir, date)
+        at = F.lit(dt.datetime(date.year, date.month, date.day, tzinfo=dt.timezone.utc)).cast("timestamp")
+        hist = history_jobs._init(snap, date) if hist is None else hist_ops.scd2_merge(
+            hist, snap, "product_id", history_jobs.TRACKED, at, "product_sk")
+    return hist
+
+
 def publish_star_state(spark: SparkSession, state: dict[str, DataFrame], root: str, run_id: str) -> None:
     writers.publish(spark, state, root, run_id, layouts={"dim_product_scd2": HISTORY_LAYOUT})
 

@@ -10,6 +10,7 @@ one under the catalog's warehouse.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -60,3 +61,8 @@ def work_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the work root, unique to this call."""
     return f"{work_root(spark)}/{purpose}/{uuid.uuid4().hex}"
+
+
+def feed_root(spark: SparkSession, tables_dir: str, purpose: str) -> str:
+    """The folder under the work root for what a job keeps of the feeds in ``tables_dir``, the same in every run."""
+    return f"{work_root(spark)}/{purpose}/{hashlib.sha256(tables_dir.encode()).hexdigest()[:16]}"

@@ -119,6 +119,14 @@ def publish(spark: SparkSession, tables: dict[str, DataFrame], root: str, run_id
     id writes new versions and switches to them, so readers see exactly one
     copy of each table.
     """
+    written = write_version(tables, root, run_id, layouts)
+    switch(spark, root, run_id, written)
+    return written
+
+
+def write_version(tables: dict[str, DataFrame], root: str, run_id: str,
+                  layouts: dict[str, tuple[str, Sequence[str]]] | None = None) -> dict[str, str]:
+    """Write every table to a new version folder that no reader sees yet, and return the folders."""
     layouts = layouts or {}
     version = f"{run_id}-{uuid.uuid4().hex[:12]}"
     written = {}
@@ -130,9 +138,20 @@ def publish(spark: SparkSession, tables: dict[str, DataFrame], root: str, run_id
         else:
             df.write.mode("errorifexists").parquet(location)
         written[name] = location
+    return written
+
+
+def switch(spark: SparkSession, root: str, run_id: str, written: dict[str, str]) -> None:
+    """Point readers at the folders of ``write_version``, all at once."""
     tables_now = published(spark, root) | {name: {"location": location, "run_id": run_id} for name, location in written.items()}
     _write_text(spark, f"{root.rstrip('/')}/_CURRENT", json.dumps(tables_now))
-    return written
+
+
+def discard(spark: SparkSession, written: dict[str, str]) -> None:
+    """Remove the folders that ``write_version`` made in this run and that will not be published."""
+    for location in written.values():
+        fs, path = _fs(spark, location)
+        fs.delete(path, True)
 
 
 def published(spark: SparkSession, root: str) -> dict[str, dict[str, str]]:

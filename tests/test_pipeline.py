@@ -117,3 +117,20 @@ def test_backfill_resumes_and_matches_batch(spark, scratch_dir):
     hist = writers.read_published(spark, scratch_dir, "dim_product_scd2")
     assert rows_key([tuple(r) for r in hist.collect()]) == rows_key(
         [tuple(r) for r in history_jobs.product_history(spark, data).collect()])
+
+
+def test_backfill_loads_files_that_land_later(spark, scratch_dir):
+    """The feeds first lack two order files and a product file of run dates that are replayed already."""
+    import shutil
+
+    data, feed_dir, root = tables_dir("sf0.001"), f"{scratch_dir}/feeds", f"{scratch_dir}/state"
+    shutil.copytree(data, feed_dir, ignore=lambda _, names: [n for n in names if n in ("order_feed.parquet", "product_feed.parquet")])
+    late = {"order_feed": [r[0] for r in feeds.orders(spark, data).select("source_file").distinct().orderBy("source_file").limit(2).collect()],
+            "product_feed": [feeds.products(spark, data).agg(F.min("source_file")).first()[0]]}
+    for table, names in late.items():
+        spark.read.parquet(f"{data}/{table}.parquet").filter(~F.col("source_file").isin(names)).write.parquet(f"{feed_dir}/{table}.parquet")
+    pipeline.backfill(spark, feed_dir, root, step="quarter")
+    final = pipeline.backfill(spark, data, root, step="quarter")
+    assert rows_key([tuple(r) for r in final.collect()]) == rows_key([tuple(r) for r in history_jobs.fact_upsert(spark, data).collect()])
+    hist = writers.read_published(spark, root, "dim_product_scd2")
+    assert rows_key([tuple(r) for r in hist.collect()]) == rows_key([tuple(r) for r in history_jobs.product_history(spark, data).collect()])
