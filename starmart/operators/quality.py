@@ -142,11 +142,27 @@ def orphan_count(facts: DataFrame, dim_keys: DataFrame, key: str, name: str) ->
     return missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias(name))
 
 
-def violation_report(counts: dict[str, DataFrame]) -> DataFrame:
-    """Stack one-row counts into ``check, violations, passed`` rows."""
-    parts = [df.select(F.lit(name).alias("check"), F.col(name).cast("long").alias("violations"))
-             for name, df in counts.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("passed", F.col("violations") == 0)
+def violation_counts(facts: DataFrame, dims: dict[str, tuple[str, DataFrame]], rules: dict[str, Column]) -> DataFrame:
+    """Rows that break each rule and orphans of each dimension, from one pass over ``facts``: ``check``, ``violations``, ``passed``.
+
+    ``dims`` maps the name of an orphan check to its key column and any table that holds the known keys. The facts are counted per key of
+    every dimension in one aggregation, which combines map-side, and the counts meet all known keys in one join.
+    """
+    keys = [key for key, _ in dims.values()]
+    # The grouping id has a bit for each key that a row is not grouped by.
+    ids = {name: (1 << len(keys)) - 1 - (1 << len(keys) - 1 - i) for i, name in enumerate(dims)}
+    sums = [F.count_if(rule).alias(name) for name, rule in rules.items()]
+    counts = facts.groupingSets([[F.col(k)] for k in keys], *[F.col(k) for k in keys]).agg(
+        F.grouping_id(*keys).cast("long").alias("_dim"), F.count("*").alias("_rows"), *sums)
+    counts = counts.withColumn("_key", F.coalesce(*keys))
+    known = None
+    for name, (key, table) in dims.items():
+        part = table.select(F.lit(ids[name]).cast("long").alias("_dim"), F.col(key).alias("_key"))
+        known = part if known is None else known.union(part)
+    known = known.filter("_key IS NOT NULL").distinct().withColumn("_known", F.lit(True))
+    joined = counts.join(known, ["_dim", "_key"], "left")
+    first = F.col("_dim") == min(ids.values())  # every fact is in the groups of each dimension once
+    totals = {name: F.sum(F.when(first, F.col(name))) for name in rules}
+    totals |= {name: F.sum(F.when((F.col("_dim") == i) & F.col("_known").isNull(), F.col("_rows"))) for name, i in ids.items()}
+    wide = joined.agg(*[F.coalesce(total, F.lit(0)).cast("long").alias(f"{name}__violations") for name, total in totals.items()])
+    return _unpivot(wide, list(totals), ["violations"], "check").withColumn("passed", F.col("violations") == 0)

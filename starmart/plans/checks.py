@@ -134,18 +134,9 @@ WHERE f.product_id IS NULL OR NOT EXISTS (SELECT 1 FROM product_feed p WHERE p.p
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The four warehouse violation counts: negatives and orphans."""
-    facts = order_facts(spark, tables_dir)
-    negatives = facts.agg(
-        F.count_if(F.col("quantity") < 0).alias("neg_qty"), F.count_if(F.col("sales_amount") < 0).alias("neg_amt")
-    )
-    return quality.violation_report(
-        {
-            "neg_qty": negatives.select("neg_qty"),
-            "neg_amt": negatives.select("neg_amt"),
-            "orphan_cust": quality.orphan_count(facts, feeds.customers(spark, tables_dir), "customer_id", "orphan_cust"),
-            "orphan_prod": quality.orphan_count(facts, feeds.products(spark, tables_dir), "product_id", "orphan_prod"),
-        }
-    )
+    dims = {"orphan_cust": ("customer_id", feeds.customers(spark, tables_dir)), "orphan_prod": ("product_id", feeds.products(spark, tables_dir))}
+    rules = {"neg_qty": F.col("quantity") < 0, "neg_amt": F.col("sales_amount") < 0}
+    return quality.violation_counts(order_facts(spark, tables_dir), dims, rules)
 
 
 QUALITY_REPORT_SQL = WITH_FACTS + """
