@@ -100,6 +100,8 @@ def refreshed_history(known: DataFrame | None, new: DataFrame, landed: DataFrame
 def refresh(spark: SparkSession, root: str, orders: DataFrame, customers: DataFrame, products: DataFrame, all_products: DataFrame) -> DataFrame:
     """Bring the star under ``root`` up to date with new feed records and return the changed fact rows.
 
+    Besides the fact's values they have ``change`` (``inserted`` or ``updated``) and ``known``, the row before the change.
+
     ``all_products`` holds every product record landed so far, for the case that an older snapshot changed. The first refresh of an empty folder
     loads the whole star. Records without key are left out. Repeating a refresh changes nothing and returns no rows.
     """
@@ -141,20 +143,21 @@ def refresh(spark: SparkSession, root: str, orders: DataFrame, customers: DataFr
     columns = ["order_id", *FACT_VALUES, *ORDER_RANK]
     if fact is None:
         tables["fact_sales"] = written(rows.select(*columns), "fact")
-        changes = tables["fact_sales"].withColumn("change", F.lit("inserted"))
+        no_row = F.lit(None).cast(tables["fact_sales"].schema)
+        changes = tables["fact_sales"].withColumns({"change": F.lit("inserted"), "known": no_row})
     else:
         change = F.when(F.col("known").isNull(), "inserted").when(differs(FACT_VALUES, "known"), "updated")
-        seen = written(rows.select(*columns, change.alias("change")), "changes")
+        seen = written(rows.select(*columns, change.alias("change"), "known"), "changes")
         changes = seen.filter("change IS NOT NULL")
         # A stronger record with equal values is no change, but later records are weighed against it.
-        delta = written(replaced(stored(spark, root, "fact_changes"), seen.drop("change"), "order_id"), "delta")
+        delta = written(replaced(stored(spark, root, "fact_changes"), seen.select(*columns), "order_id"), "delta")
         base = stored(spark, root, "fact_sales")
         if delta.count() > FOLD_FROM * base.count():
             tables["fact_sales"] = base.join(delta, "order_id", "left_anti").unionByName(delta)
             delta = delta.limit(0)
         tables["fact_changes"] = delta
     writers.publish(spark, tables, root, "refresh")
-    return changes.select("order_id", "change", *FACT_VALUES)
+    return changes
 
 
 def landed_between(feed: DataFrame, start: dt.datetime | None, end: dt.datetime | None) -> DataFrame:
@@ -174,10 +177,10 @@ def star_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the star as of its last load, refresh it with everything that landed since, and return the fact rows that changed."""
     root = new_run_folder(spark, "star_refresh")
     refresh_landed(spark, tables_dir, root, None, LAST_LOAD)
-    return refresh_landed(spark, tables_dir, root, LAST_LOAD, None)
+    return refresh_landed(spark, tables_dir, root, LAST_LOAD, None).select("order_id", "change", *FACT_VALUES)
 
 
-def _fact_sql(name: str, landed: str) -> str:
+def fact_sql(name: str, landed: str) -> str:
     """The fact over the feed rows that fulfil a condition."""
     return f"""
 {name} AS (
@@ -197,7 +200,7 @@ def _fact_sql(name: str, landed: str) -> str:
 )"""
 
 
-STAR_REFRESH_SQL = "WITH" + _fact_sql("published", "landed_at < TIMESTAMPTZ '2025-10-01 00:00:00+00'") + "," + _fact_sql("refreshed", "true") + """
+STAR_REFRESH_SQL = "WITH" + fact_sql("published", "landed_at < TIMESTAMPTZ '2025-10-01 00:00:00+00'") + "," + fact_sql("refreshed", "true") + """
 SELECT r.order_id, CASE WHEN p.order_id IS NULL THEN 'inserted' ELSE 'updated' END AS change, r.* EXCLUDE (order_id)
 FROM refreshed r LEFT JOIN published p ON r.order_id = p.order_id
 WHERE p.order_id IS NULL OR r IS DISTINCT FROM p
