@@ -7,7 +7,6 @@ more languages compete by likelihood less a penalty per language, so a few forei
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -52,7 +51,7 @@ class Languages:
 
     def mixture(self, text: str | None, penalty: float = 3.0, rounds: int = 12) -> dict[str, float]:
         """Share of each language in the chosen set; empty for texts without a letter."""
-        if not self.names or not text or not re.search(r"[^\W\d_]", text):
+        if not self.names or not text or not any(map(str.isalpha, text)):
             return {}
         fits = self.word_fits(text)
         if not len(fits):

@@ -4,6 +4,9 @@ Pivots cut each label's vectors into cells: a vector lives in the cell of its ne
 distance r can live in another cell only if the plane between the two pivots is at most r away (triangle inequality), so the
 vector is copied to exactly those cells. Every cell is then compared by itself, and cells with too many rows are
 cut into pairs of blocks. Equal vectors are compared once.
+
+More pivots save comparisons but make copies. How many of each depends on how the vectors lie, so a sample decides the number of pivots
+for each label.
 """
 
 from __future__ import annotations
@@ -21,7 +24,10 @@ from starmart.llm.tables import keep
 
 SAMPLE = 20_000
 PIVOTS = 64
-BLOCK_ROWS = 1500
+BLOCK_ROWS = 8000
+# Moving a copy of a vector to a cell takes about as long as comparing it with this many others.
+COPY_COST = 1000
+COMPARED_AT_ONCE = 512
 
 
 def unit_vectors(column: pd.Series) -> np.ndarray:
@@ -38,12 +44,34 @@ def choose_pivots(x: np.ndarray, most: int) -> np.ndarray:
     return x[chosen]
 
 
+def reach(x: np.ndarray, pivots: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
+    """The home cell of each vector, and for every cell whether a vector within ``radius`` may live there."""
+    square = np.maximum(0, (x ** 2).sum(1)[:, None] + (pivots ** 2).sum(1) - 2 * x @ pivots.T)
+    home = square.argmin(axis=1)
+    apart = np.linalg.norm(pivots[:, None] - pivots[None], axis=2)[home]
+    plane = (square - square.min(axis=1, keepdims=True)) / np.maximum(2 * apart, 1e-12)
+    return home, (plane <= radius + 1e-9) | (np.arange(len(pivots)) == home[:, None])
+
+
+def useful_pivots(x: np.ndarray, radius: float, rows: float) -> np.ndarray:
+    """The first of the chosen pivots, as many as make the join of ``rows`` vectors like the sample ``x`` cheapest."""
+    pivots, best, least = choose_pivots(x, PIVOTS), 1, np.inf
+    for n in (1 << i for i in range(PIVOTS.bit_length())):
+        home, near = reach(x, pivots[:n], radius)
+        met = (np.bincount(home, minlength=near.shape[1]) * near.sum(axis=0)).sum() / len(x) ** 2  # share of all pairs compared
+        cost = COPY_COST * near.sum() / len(x) + met * rows
+        if cost < least:
+            best, least = n, cost
+    return pivots[:best]
+
+
 def cells(distinct: DataFrame, radius: float) -> DataFrame:
     """Home cell and copies of every distinct vector: ``cell``, ``is_home``, ``id``, ``copies``, ``embedding``."""
     sample = distinct.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("label", "embedding").toPandas()
     # Vectors of different length never link, so they have pivots of their own.
     groups = sample.groupby([sample["label"], sample["embedding"].map(len)]) if len(sample) else []
-    pivots = {key: choose_pivots(unit_vectors(rows["embedding"]), PIVOTS) for key, rows in groups}
+    scale = distinct.count() / max(1, len(sample))
+    pivots = {key: useful_pivots(unit_vectors(rows["embedding"]), radius, len(rows) * scale) for key, rows in groups}
 
     def placed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -51,11 +79,8 @@ def cells(distinct: DataFrame, radius: float) -> DataFrame:
                 p = pivots.get(key)
                 x = unit_vectors(rows["embedding"])
                 p = x[:1] * 0 if p is None else p
-                square = np.maximum(0, (x ** 2).sum(1)[:, None] + (p ** 2).sum(1) - 2 * x @ p.T)
-                home = square.argmin(axis=1)
-                apart = np.linalg.norm(p[home][:, None] - p[None], axis=2) if len(p) > 1 else np.ones((len(x), 1))
-                plane = (square - square.min(axis=1, keepdims=True)) / np.maximum(2 * apart, 1e-12)
-                row, cell = np.nonzero((plane <= radius + 1e-9) | (np.arange(len(p)) == home[:, None]))
+                home, near = reach(x, p, radius)
+                row, cell = np.nonzero(near)
                 out = rows.iloc[row][["id", "copies", "embedding"]]
                 yield out.assign(cell=[f"{key[0]}:{key[1]}:{c}" for c in cell], is_home=cell == home[row])
 
@@ -67,7 +92,7 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", embedding: str = "e
     """Direct links and component of every vector.
 
     Vectors link when their labels are equal and their cosine, in double precision, is at least ``least_cosine``. Vectors that are
-    null, zero, or hold a null or non-finite component, and those without label or id, link with nothing. Returns ``id_col``,
+    null, zero, or hold a null or non-finite component, and those without label or id, link with nothing. Ids are unique. Returns ``id_col``,
     ``n_links`` (other rows linked directly), ``component_id`` (smallest id reachable) and ``kept``. Other columns are not returned.
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(embedding).cast("array<float>").alias("embedding"),
@@ -84,15 +109,15 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", embedding: str = "e
         unit = unit.sort_values("id")
         found = []
         for _, rows in unit.groupby(unit["embedding"].map(len)):
-            x, ids, home = unit_vectors(rows["embedding"]), rows["id"].to_numpy(), rows["is_home"].to_numpy()
-            block, own = rows["block"].to_numpy(), rows["home"].to_numpy()
-            near = (x[home] @ x.T >= least_cosine) & (ids[home][:, None] != ids)
-            near &= (block[home][:, None] != block) | own[home][:, None]
-            links = near @ rows["copies"].to_numpy()
-            i, j = np.nonzero(near)
-            a, b = spanning_forest(ids[home][i], ids[j])
-            found.append(pd.DataFrame({"id": ids[home], "links": links, "other": None}))
-            found.append(pd.DataFrame({"id": a, "links": 0, "other": b}))
+            x, ids, homes = unit_vectors(rows["embedding"]), rows["id"].to_numpy(), np.flatnonzero(rows["is_home"])
+            block, own, copies = rows["block"].to_numpy(), rows["home"].to_numpy(), rows["copies"].to_numpy()
+            for home in np.split(homes, range(COMPARED_AT_ONCE, len(homes), COMPARED_AT_ONCE)):
+                near = (x[home] @ x.T >= least_cosine) & (ids[home][:, None] != ids)
+                near &= (block[home][:, None] != block) | own[home][:, None]
+                i, j = np.nonzero(near)
+                a, b = spanning_forest(ids[home][i], ids[j])
+                found.append(pd.DataFrame({"id": ids[home], "links": near @ copies, "other": None}))
+                found.append(pd.DataFrame({"id": a, "links": 0, "other": b}))
         return pd.concat(found).astype({"id": "int64", "links": "int64", "other": "Int64"})
 
     compared = keep(units.groupBy("unit").applyInPandas(compare, "id long, links long, other long"), "vector-links")

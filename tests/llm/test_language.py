@@ -17,7 +17,7 @@ def text(seed: int, name: str, n: int = 60) -> str:
 def test_held_out_texts_and_mixtures(spark):
     known = [(text(i, name), name) for name in PARTS for i in range(30)]
     learnt = language.learn(spark.createDataFrame([*known, (None, "aa"), ("x", None)], "text string, lang string"))
-    asked = [(text(900 + i, name), name) for name in PARTS for i in range(20)] + [(None, "und"), ("", "und"), ("12 .", "und"), ("ba", "aa")]
+    asked = [(text(900 + i, name), name) for name in PARTS for i in range(20)] + [(None, "und"), ("", "und"), ("12 .", "und"), ("½ ² ①", "und"), ("ba", "aa")]
     found = language.with_language(spark.createDataFrame(asked, "text string, language string").withColumnRenamed("language", "truth"), learnt)
     assert all(r["language"]["lang_pred"] == r["truth"] and 0 <= r["language"]["score"] <= 1 for r in found.collect())
     shares = learnt.mixture(text(1, "aa", 90) + " " + text(2, "bb", 30))

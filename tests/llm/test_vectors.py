@@ -9,8 +9,9 @@ from test_simhash import smallest_reachable
 from starmart.llm import vectors
 
 
-@pytest.mark.parametrize("block_rows", [1500, 30])
-def test_links_equal_all_pairs(spark, block_rows):
+@pytest.mark.parametrize("block_rows,copy_cost", [(1500, 1000), (30, 1000), (1500, 0), (30, 0)])
+def test_links_equal_all_pairs(spark, monkeypatch, block_rows, copy_cost):
+    monkeypatch.setattr(vectors, "COPY_COST", copy_cost)  # free copies lead to many pivots
     draw, rows = np.random.default_rng(4), []
     for centre in draw.normal(size=(12, 16)):
         rows += [(centre + draw.normal(size=16) * spread).tolist() for spread in draw.uniform(0.05, 0.5, 20)]
