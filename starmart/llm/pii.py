@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from starmart.llm.quality import bind
 
 CONTEXT_CHARS = 40
+BLOCK = 64
 CONTEXT_BONUS = 0.4
 THRESHOLD = 0.5
 SPAN_ARRAY = "array<struct<start:int,end:int,score:double>>"
@@ -112,29 +113,53 @@ KINDS = (
 )
 
 
+def in_blocks(items: Column) -> Column:
+    """An array cut into arrays of ``BLOCK`` items. Folding block by block keeps the growing lists short that each step copies."""
+    def cut(all_: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.floor((F.size(all_) - 1) / BLOCK).cast("int"))
+        return F.when(F.size(all_) > 0, F.transform(numbers, lambda n: F.slice(all_, n * BLOCK + 1, BLOCK))).otherwise(F.array(all_))
+
+    return bind(items, cut)
+
+
+def last_chars(text: Column) -> Column:
+    return F.substring(text, -CONTEXT_CHARS, CONTEXT_CHARS)
+
+
 def spans_of(text: Column, kind: Kind) -> Column:
     """Spans of a kind in order: start and end in code points (end exclusive) and score."""
     matches, between = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)), F.split(text, kind.pattern, -1)
-    steps = F.zip_with(matches, between, lambda m, gap: F.struct(m.alias("match"), F.length(gap).alias("gap")))
+    steps = F.zip_with(matches, between, lambda m, gap: F.struct(m.alias("match"), gap.alias("gap")))
     steps = F.filter(steps, lambda s: s["match"].isNotNull())
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<match:string,start:int>>").alias("found"))
+    none = F.array().cast(SPAN_ARRAY)
 
     def place(state: Column, step: Column) -> Column:
-        begin = state["at"] + step["gap"]
-        one = F.when(kind.valid(step["match"]), F.array(F.struct(step["match"].alias("match"), begin.alias("start"))))
-        return F.struct((begin + F.length(step["match"])).alias("at"),
-                        F.concat(state["found"], F.coalesce(one, F.array().cast("array<struct<match:string,start:int>>"))).alias("found"))
-
-    def scored(one: Column) -> Column:
-        from_ = F.greatest(one["start"] - CONTEXT_CHARS, F.lit(0))
-        before = F.substring(text, from_ + 1, one["start"] - from_)
+        begin, before = state["at"] + F.length(step["gap"]), last_chars(F.concat(state["before"], step["gap"]))
+        end = begin + F.length(step["match"])
         score = F.lit(kind.score) + F.when(before.rlike(f"(?i){kind.context}"), CONTEXT_BONUS).otherwise(0.0)
-        return F.struct(one["start"].alias("start"), (one["start"] + F.length(one["match"])).alias("end"), score.alias("score"))
+        span = F.struct(begin.alias("start"), end.alias("end"), score.alias("score"))
+        return F.struct(end.alias("at"), last_chars(F.concat(before, step["match"])).alias("before"),
+                        F.when(kind.valid(step["match"]), F.concat(state["found"], F.array(span))).otherwise(state["found"]).alias("found"))
+
+    def placed(blocks: Column) -> Column:
+        """Spans of all blocks, given where each block starts in the text."""
+        lengths = F.transform(blocks, lambda block: F.aggregate(
+            block, F.lit(0), lambda n, s: n + F.length(s["gap"]) + F.length(s["match"])))
+        starts = F.aggregate(lengths, F.array(F.lit(0)), lambda found, n: F.concat(found, F.array(F.element_at(found, -1) + n)))
+
+        def spans(starts: Column) -> Column:
+            def begin(number: Column) -> Column:
+                at = F.get(starts, number)
+                before = F.substring(text, F.greatest(at - CONTEXT_CHARS, F.lit(0)) + 1, F.least(at, F.lit(CONTEXT_CHARS)))
+                return F.struct(at.alias("at"), before.alias("before"), none.alias("found"))
 
-    found = F.transform(F.aggregate(steps, start, place, lambda state: state["found"]), scored)
-    accepted = F.filter(found, lambda one: one["score"] >= THRESHOLD)
+            return F.flatten(F.transform(blocks, lambda block, number: F.aggregate(block, begin(number), place, lambda state: state["found"])))
+
+        return bind(starts, spans)
+
+    accepted = F.filter(bind(in_blocks(steps), placed), lambda one: one["score"] >= THRESHOLD)
     hinted = F.contains(text, F.lit(kind.hint)) if kind.hint == "@" else text.rlike(kind.hint)
-    return F.when(hinted, accepted).otherwise(F.array().cast(SPAN_ARRAY))
+    return F.when(hinted, accepted).otherwise(none)
 
 
 def find(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -162,15 +187,28 @@ def mask(found: DataFrame) -> Column:
 
     named = [tagged(k.name) for k in KINDS]
     text = F.col("text")
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
-    def cut(state: Column, one: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, one["start"] - state["at"])
-        parts = F.when(one["start"] >= state["at"], F.concat(state["parts"], F.array(gap, one["tag"]))).otherwise(state["parts"])
-        return F.struct(F.greatest(state["at"], one["end"]).alias("at"), parts.alias("parts"))
+    def start(at: Column) -> Column:
+        return F.struct(at.alias("at"), F.array().cast("array<string>").alias("parts"))
+
+    def masked(state: Column, block: Column) -> Column:
+        """Appends the masked text up to the end of a block's last span. Only that part of the text is cut further."""
+        base = state["at"]
+
+        def within(part: Column) -> Column:
+            def cut(inner: Column, one: Column) -> Column:
+                gap = F.substring(part, inner["at"] - base + 1, one["start"] - inner["at"])
+                parts = F.when(one["start"] >= inner["at"], F.concat(inner["parts"], F.array(gap, one["tag"]))).otherwise(inner["parts"])
+                return F.struct(F.greatest(inner["at"], one["end"]).alias("at"), parts.alias("parts"))
+
+            return F.aggregate(block, start(base), cut)
+
+        last = F.array_max(F.transform(block, lambda one: one["end"]))
+        return bind(bind(F.substring(text, base + 1, F.greatest(last - base, F.lit(0))), within), lambda inner: F.struct(
+            inner["at"].alias("at"), F.concat(state["parts"], F.array(F.array_join(inner["parts"], ""))).alias("parts")))
 
     def joined(state: Column) -> Column:
         return F.concat(F.array_join(state["parts"], ""), F.substring(text, state["at"] + 1, F.length(text)))
 
-    spans = F.sort_array(F.concat(*named))
-    return F.when(F.size(F.concat(*[F.col(k.name) for k in KINDS])) == 0, text).otherwise(F.aggregate(spans, start, cut, joined))
+    spans = in_blocks(F.sort_array(F.concat(*named)))
+    return F.when(F.size(F.concat(*[F.col(k.name) for k in KINDS])) == 0, text).otherwise(F.aggregate(spans, start(F.lit(0)), masked, joined))

@@ -66,3 +66,16 @@ def test_mask_replaces_spans_and_keeps_other_columns(spark):
     found = pii.find(docs)
     assert {(r[0], r[1]) for r in found.select(pii.mask(found), "row.email").collect()} == {("write to [EMAIL] now", 3), ("", 4)}
     assert pii.find(docs.limit(0)).count() == 0
+
+
+def test_many_matches_are_found_in_place(spark):
+    """More spans than are folded at once, with overlaps and characters outside the basic plane."""
+    piece = "\U0001f600 write to ann.lee@mail.example, call +49 30 1234567 or 10.0.0.1; "
+    text = piece * 3000
+    found = pii.find(spark.createDataFrame([(text,)], "text string"))
+    row = found.select("email", "ip", "phone", pii.mask(found).alias("masked")).first()
+    step = len(piece)
+    for kind, value in (("email", "ann.lee@mail.example"), ("ip", "10.0.0.1"), ("phone", "+49 30 1234567")):
+        at = piece.index(value)
+        assert [(s["start"], s["end"]) for s in row[kind]] == [(i * step + at, i * step + at + len(value)) for i in range(3000)]
+    assert row["masked"] == "\U0001f600 write to [EMAIL], call [PHONE] or [IP]; " * 3000
