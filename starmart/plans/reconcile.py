@@ -157,3 +157,66 @@ SELECT kpi_id, kpi_name, grain, period_date, member, ours, other,
                 false) AS passed
 FROM o
 """
+
+
+CELL = ("measure", "order_year", "order_qtr", "region", "vip")
+CELL_MEASURES = ("sales_amount", "quantity", "gross_margin")
+
+
+def legacy_layout_cells(facts: DataFrame) -> DataFrame:
+    """Dated orders summed to the cells the legacy cube exports: one row per ``CELL`` with the value ``ours``.
+
+    Quarter 0 is the whole year, and region and VIP flag have a member ``All``. Orders are summed to the finest cells first; only
+    these few are copied to the totals they belong to.
+    """
+    vip = F.when(F.col("is_vip"), "Y").when(~F.col("is_vip"), "N").otherwise("Unknown")
+    sums = [F.coalesce(F.sum(m), F.lit(0)).cast(TOTAL).alias(m) for m in CELL_MEASURES]
+    finest = facts.filter(F.col("order_date").isNotNull()).groupBy(
+        "order_year", "order_qtr", F.coalesce("region", F.lit("Unknown")).alias("region"), vip.alias("vip")).agg(*sums)
+    cells = finest
+    for level, everything in (("order_qtr", 0), ("region", "All"), ("vip", "All")):
+        cells = cells.withColumn(level, F.explode(F.array(level, F.lit(everything))))
+    cells = cells.groupBy("order_year", "order_qtr", "region", "vip").agg(*sums)
+    values = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("ours")) for m in CELL_MEASURES])
+    return cells.select("order_year", "order_qtr", "region", "vip", F.inline(values))
+
+
+def cube_cell_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every cell found in the legacy cube's export or in the feeds, with both values and how they compare.
+
+    ``status`` is ``legacy_only`` or ``ours_only`` where one side lacks the cell, ``no_value`` where the export has it without
+    a value, ``ok`` within 1 %, and else ``differs``.
+    """
+    ours = legacy_layout_cells(order_facts(spark, tables_dir, customer=True, product=True)).withColumn("_in_ours", F.lit(True))
+    legacy = feeds.legacy_cells(spark, tables_dir).select(*CELL, F.col("value").alias("other"), F.lit(True).alias("_in_legacy"))
+    both = ours.join(legacy, list(CELL), "full").withColumn("rel_diff", F.when(F.col("other").isNotNull(), relative_difference("ours", "other")))
+    status = (F.when(F.col("_in_ours").isNull(), "legacy_only").when(F.col("_in_legacy").isNull(), "ours_only")
+              .when(F.col("other").isNull(), "no_value").when(F.col("rel_diff") < TOLERANCE, "ok").otherwise("differs"))
+    return both.select(*CELL, "ours", "other", "rel_diff", status.alias("status"))
+
+
+CUBE_CELL_RECONCILIATION_SQL = WITH_FACTS + """
+, named AS (
+  SELECT order_year, order_qtr, coalesce(region, 'Unknown') AS region, sales_amount, quantity, gross_margin,
+         CASE is_vip WHEN true THEN 'Y' WHEN false THEN 'N' ELSE 'Unknown' END AS vip
+  FROM facts WHERE order_date IS NOT NULL
+), cells AS (
+  SELECT order_year, CASE WHEN grouping(order_qtr) = 1 THEN 0 ELSE order_qtr END AS order_qtr,
+         CASE WHEN grouping(region) = 1 THEN 'All' ELSE region END AS region, CASE WHEN grouping(vip) = 1 THEN 'All' ELSE vip END AS vip,
+         coalesce(sum(sales_amount), 0) AS sales_amount, coalesce(sum(quantity), 0) AS quantity, coalesce(sum(gross_margin), 0) AS gross_margin
+  FROM named GROUP BY order_year, CUBE (order_qtr, region, vip)
+), ours AS (
+  SELECT 'sales_amount' AS measure, order_year, order_qtr, region, vip, CAST(sales_amount AS DECIMAL(38,2)) AS ours FROM cells
+  UNION ALL SELECT 'quantity', order_year, order_qtr, region, vip, quantity FROM cells
+  UNION ALL SELECT 'gross_margin', order_year, order_qtr, region, vip, gross_margin FROM cells
+), compared AS (
+  SELECT measure, order_year, order_qtr, region, vip, ours, value AS other, cell_id,
+         abs(CAST(ours AS DOUBLE) - CAST(value AS DOUBLE)) / greatest(abs(CAST(ours AS DOUBLE)), 1.0) AS difference
+  FROM ours FULL JOIN legacy_cells USING (measure, order_year, order_qtr, region, vip)
+)
+SELECT measure, order_year, order_qtr, region, vip, ours, other,
+       CASE WHEN ours IS NOT NULL AND other IS NOT NULL THEN difference END AS rel_diff,
+       CASE WHEN ours IS NULL THEN 'legacy_only' WHEN cell_id IS NULL THEN 'ours_only' WHEN other IS NULL THEN 'no_value'
+            WHEN difference < 0.01 THEN 'ok' ELSE 'differs' END AS status
+FROM compared
+"""

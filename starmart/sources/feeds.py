@@ -84,12 +84,26 @@ LEGACY_KPIS = StructType(
     ]
 )
 
+LEGACY_CELLS = StructType(
+    [
+        StructField("cell_id", LongType()),
+        StructField("measure", StringType()),
+        StructField("order_year", IntegerType()),
+        StructField("order_qtr", IntegerType()),
+        StructField("region", StringType()),
+        StructField("vip", StringType()),
+        StructField("value", DecimalType(18, 2)),
+        StructField("reported_at", TimestampType()),
+    ]
+)
+
 SCHEMAS = {
     "order_feed": ORDER_FEED,
     "customer_feed": CUSTOMER_FEED,
     "product_feed": PRODUCT_FEED,
     "file_drops": FILE_DROPS,
     "legacy_kpis": LEGACY_KPIS,
+    "legacy_cells": LEGACY_CELLS,
 }
 
 # Logical source names used by the daily load, mapped to their tables.
@@ -134,6 +148,10 @@ def legacy_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "legacy_kpis")
 
 
+def legacy_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "legacy_cells")
+
+
 # Streams still read files this much older than the newest one; the default would skip those that land a week late.
 FEED_RETENTION = "3650d"
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-FEED_TABLES = ("order_feed", "customer_feed", "product_feed", "file_drops", "legacy_kpis")
+FEED_TABLES = ("order_feed", "customer_feed", "product_feed", "file_drops", "legacy_kpis", "legacy_cells")
 
 
 def data_root() -> str:
