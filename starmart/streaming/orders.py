@@ -26,6 +26,7 @@ that stream:
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,6 +72,10 @@ def _order_pointer(spark: SparkSession, root: str) -> dict:
     return json.loads(text) if text else {"base": None, "deltas": [], "batch_id": -1}
 
 
+def _write_order_pointer(spark: SparkSession, root: str, meta: dict) -> None:
+    writers._write_text(spark, writers.pointer_path(root, "order_state"), json.dumps(meta))
+
+
 def _order_parts(spark: SparkSession, meta: dict) -> DataFrame | None:
     locations = ([meta["base"]] if meta["base"] else []) + meta["deltas"]
     if not locations:
@@ -84,10 +89,17 @@ def order_state(spark: SparkSession, root: str) -> DataFrame | None:
     return None if parts is None else latest_per_key(parts, "order_id", ORDER_PRECEDENCE)
 
 
-def merge_orders(prev: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """The order state after a batch: per order_id the record of highest precedence."""
-    merged = batch if prev is None else prev.unionByName(batch)
-    return latest_per_key(merged, "order_id", ORDER_PRECEDENCE)
+def compact_orders(spark: SparkSession, root: str) -> None:
+    """Fold the deltas of the order state into a new base, clustered by order_id, without changing the orders it holds.
+
+    The new base goes to a folder of its own and the pointer moves to it last, so a stop on the way leaves the earlier base and
+    deltas in use. Not to be run while the ingest works on the same state, which compacts by itself.
+    """
+    meta = _order_pointer(spark, root)
+    if meta["deltas"]:
+        base = f"{root.rstrip('/')}/order_state/base/v={uuid.uuid4().hex}"
+        writers.write_clustered(order_state(spark, root), base, "order_id", ("order_id",))
+        _write_order_pointer(spark, root, {**meta, "base": base, "deltas": []})
 
 
 def changed_orders(prev: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -136,21 +148,14 @@ class OrderUpsert:
         if batch_id <= meta["batch_id"]:
             return
         winners = latest_per_key(batch.select(*feeds.ORDER_FEED.fieldNames()), "order_id", ORDER_PRECEDENCE)
-        base = f"{self.root.rstrip('/')}/order_state"
-        delta = f"{base}/delta/batch={batch_id}"
+        delta = f"{self.root.rstrip('/')}/order_state/delta/batch={batch_id}"
         winners.write.mode("overwrite").parquet(delta)
         if self.daily:
             self._update_daily(spark, meta, spark.read.schema(feeds.ORDER_FEED).parquet(delta), batch_id)
         deltas = meta["deltas"] + [delta]
-        new_base = meta["base"]
+        _write_order_pointer(spark, self.root, {**meta, "deltas": deltas, "batch_id": batch_id})
         if len(deltas) >= self.compact_every:
-            new_base = f"{base}/base/batch={batch_id}"
-            merged = order_state(spark, self.root) if meta["base"] or meta["deltas"] else None
-            merged = merge_orders(merged, spark.read.schema(feeds.ORDER_FEED).parquet(delta))
-            merged.repartition("order_id").sortWithinPartitions("order_id").write.mode("overwrite").parquet(new_base)
-            deltas = []
-        writers._write_text(spark, writers.pointer_path(self.root, "order_state"),
-                            json.dumps({"base": new_base, "deltas": deltas, "batch_id": batch_id}))
+            compact_orders(spark, self.root)
 
     def _update_daily(self, spark: SparkSession, meta: dict, winners: DataFrame, batch_id: int) -> None:
         totals, last = _state(spark, self.root, "daily_cells")
