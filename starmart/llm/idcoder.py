@@ -3,7 +3,7 @@
 Ids are coded in blocks that share nothing, so blocks are coded side by side, one array lane each. Three predictions are
 mixed: the id that last followed the two ids before it (order 2), the id that last followed the one before it (order 1), and
 adaptive frequencies of ids (order 0). How far each guess is trusted is learnt per block from how often guesses of the same
-confidence came true. BPE ids are roughly sorted by frequency, so order 0 keeps frequencies for 256 ranges of ids: single ids
+confidence came true. BPE ids are roughly sorted by frequency, so order 0 keeps frequencies for 32 ranges of ids: single ids
 first, then ever wider ranges.
 """
 
@@ -13,9 +13,10 @@ import zlib
 
 import numpy as np
 
-SLOTS = 4096
-LANES = 1024
-RANGES = 256
+SLOTS = 1024
+LANES = 8192
+RANGES = 32
+SINGLE = 12
 TOTAL = 1 << 15
 SPEED = 5
 LEAST_SPAN = np.uint64(1 << 32)
@@ -27,8 +28,8 @@ def id_ranges(vocabulary: int) -> np.ndarray:
     """First id of each range, and the end of the last."""
     if not 0 < vocabulary <= LARGEST_VOCABULARY:
         raise ValueError(f"vocabulary must be 1 to {LARGEST_VOCABULARY}")
-    single = min(96, vocabulary)
-    return np.unique(np.r_[np.arange(single), np.round(np.geomspace(single, vocabulary, RANGES - 95))]).astype(np.int64)
+    single = min(SINGLE, vocabulary)
+    return np.unique(np.r_[np.arange(single), np.round(np.geomspace(single, vocabulary, RANGES - SINGLE + 1))]).astype(np.int64)
 
 
 class Predictor:
@@ -42,7 +43,7 @@ class Predictor:
         self.width = np.diff(self.edges)
         self.range_of = np.repeat(np.arange(len(self.width)), self.width)
         self.slot, self.level, self.row = (np.arange(lanes) * n for n in (SLOTS, 8, RANGES))
-        self.follows = np.zeros((2, lanes * SLOTS), np.int64)  # id * 8 + confidence
+        self.follows = np.zeros((2, lanes * SLOTS), np.int32)  # id * 8 + confidence
         self.trust = np.full((2, lanes * 8), 1 << 14)
         self.starts = np.tile((np.arange(RANGES) * (TOTAL // RANGES)).astype(np.int16), (lanes, 1))
         self.before, self.last = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)

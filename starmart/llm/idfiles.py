@@ -25,7 +25,7 @@ from starmart.llm.tokens import encoder
 from starmart.session import new_run_folder
 
 MAGIC = b"IDS1"
-BLOCK = 8192
+BLOCK = 1024
 SECTION = LANES * BLOCK
 
 
