@@ -42,6 +42,9 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, row_id: str, count
     ``row_id`` is the column whose hash deals out the rows of a heavy key. ``counted`` is a cheaper table with the same key
     distribution to count the keys in, such as the feed that ``rows`` were selected from. ``condition`` restricts which lookup rows of
     the key match. A row without match keeps nulls in the lookup's columns, and its number of rows is that of a plain join.
+
+    Each task hashes its share of the lookup table instead of sorting both sides. So the rows keep the order in which they came, and
+    rows that lay together, such as those of one day, are still compressed together by later shuffles.
     """
     lookup = lookup.withColumnRenamed(key, "_lookup_key")
     matches = (F.col(key) == F.col("_lookup_key")) & (F.lit(True) if condition is None else condition)
@@ -56,5 +59,5 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, row_id: str, count
     copied = lookup.join(F.broadcast(known), F.col("_lookup_key") == F.col("_heavy_key"), "left")
     number = F.explode(F.sequence(F.lit(0), F.coalesce("copies", F.lit(1)) - 1))
     copied = copied.withColumn("_lookup_copy", number).drop("_heavy_key", "copies")
-    joined = dealt.join(copied, matches & (F.col("_copy") == F.col("_lookup_copy")), "left")
+    joined = dealt.join(copied.hint("shuffle_hash"), matches & (F.col("_copy") == F.col("_lookup_copy")), "left")
     return joined.drop("_lookup_key", "_copy", "_lookup_copy")

@@ -371,10 +371,10 @@ WHERE rn = 1
 FACT_COLUMNS = ("order_id", "order_date", "customer_id", "product_id", "quantity", "sales_amount", "run_date")
 
 
-def fact_rows(order_records: DataFrame) -> DataFrame:
-    """Per order_id the record with the latest run date, in fact columns."""
+def fact_rows(order_records: DataFrame, *more: str) -> DataFrame:
+    """Per order_id the record with the latest run date, in fact columns and ``more`` columns of the records."""
     latest = latest_per_key(order_records, "order_id", ORDER_PRECEDENCE)
-    return latest.withColumn("order_date", strict_date("order_date")).select(*FACT_COLUMNS)
+    return latest.withColumn("order_date", strict_date("order_date")).select(*FACT_COLUMNS, *more)
 
 
 def upsert_facts(fact: DataFrame | None, order_records: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ FACT_OUT = (
     "region", "is_vip", "category", "unit_cost", "gross_margin", "etl_run_id", "ingestion_ts",
 )
 HISTORY_LAYOUT = ("product_id", ("product_id", "effective_date"))
-STAR_LAYOUTS = {"dim_product_scd2": HISTORY_LAYOUT, "fact_sales": ("order_id", ("order_date",))}
+STAR_LAYOUTS = {"dim_product_scd2": HISTORY_LAYOUT, "fact_sales": ("order_id", ("order_date", "order_id"))}
 
 
 def latest_run_date(spark: SparkSession, tables_dir: str):
@@ -65,10 +65,9 @@ def build_tables(spark: SparkSession, tables_dir: str, run_date=None,
     customers = feeds.customers(spark, tables_dir).filter(F.col("run_date") <= upto)
     products = feeds.products(spark, tables_dir).filter(F.col("run_date") <= upto)
 
-    fact = history_jobs.fact_rows(orders)
-    fact = with_calendar(fact)
-    fact = enrich_customer(fact, customer_lookup(customers), orders)
-    fact = with_gross_margin(enrich_product(fact, product_lookup(products), orders))
+    # The customers come first: the shuffle that picks each order's latest record then also clusters the written fact.
+    fact = history_jobs.fact_rows(enrich_customer(orders, customer_lookup(customers)), "region", "is_vip")
+    fact = with_gross_margin(enrich_product(with_calendar(fact), product_lookup(products), orders))
     fact = with_audit_columns(fact, run_ts).select(*FACT_OUT)
 
     dim_customer = with_audit_columns(history_jobs.customer_dimension(customers), run_ts)
