@@ -7,8 +7,10 @@ that stream:
 * ``start_order_ingest`` keeps the fact table upserted by order_id, merged
   on read: each micro-batch writes only its own winning records as a delta
   folder named by the batch id, and a pointer lists the base and the deltas.
-  Every ``compact_every`` batches the deltas are folded into a new base,
-  clustered by order_id. Reading takes, per order_id, the record of highest
+  ``compact_every`` deltas are merged into one larger delta, as many of those
+  into a larger one again, and so on, so a record is rewritten once per size
+  and not over and over as the fact grows. ``compact_orders`` folds everything
+  into a new base, clustered by order_id. Reading takes, per order_id, the record of highest
   precedence (latest run date, whatever order files arrive in) across base
   and deltas, so a batch costs its own size, not the fact's. A replayed batch
   id finds the pointer already past it and does nothing, so a restart from
@@ -59,12 +61,11 @@ def _state(spark: SparkSession, root: str, table: str) -> tuple[DataFrame | None
     return spark.read.parquet(meta["location"]), int(meta["batch_id"])
 
 
-def _publish(spark: SparkSession, df: DataFrame, root: str, table: str, batch_id: int) -> DataFrame:
+def _publish(spark: SparkSession, df: DataFrame, root: str, table: str, batch_id: int) -> None:
     location = f"{root.rstrip('/')}/{table}/batch={batch_id}"
     df.write.mode("overwrite").parquet(location)
     writers._write_text(spark, writers.pointer_path(root, table),
                         json.dumps({"location": location, "batch_id": batch_id}))
-    return spark.read.parquet(location)
 
 
 def _order_pointer(spark: SparkSession, root: str) -> dict:
@@ -99,7 +100,22 @@ def compact_orders(spark: SparkSession, root: str) -> None:
     if meta["deltas"]:
         base = f"{root.rstrip('/')}/order_state/base/v={uuid.uuid4().hex}"
         writers.write_clustered(order_state(spark, root), base, "order_id", ("order_id",))
-        _write_order_pointer(spark, root, {**meta, "base": base, "deltas": []})
+        _write_order_pointer(spark, root, {**meta, "base": base, "deltas": [], "merges": []})
+
+
+def merge_deltas(spark: SparkSession, root: str, every: int) -> None:
+    """Merge the newest deltas into larger ones wherever ``every`` of them went through the same number of merges.
+
+    Like ``compact_orders`` it moves the pointer last and changes no order. The base stays as it is.
+    """
+    meta, every = _order_pointer(spark, root), max(2, every)
+    deltas, merges = meta["deltas"], meta.get("merges", [0] * len(meta["deltas"]))
+    while len(deltas) >= every and merges[-every] == merges[-1]:
+        merged = f"{root.rstrip('/')}/order_state/delta/merged={uuid.uuid4().hex}"
+        parts = spark.read.schema(feeds.ORDER_FEED).parquet(*deltas[-every:])
+        writers.write_clustered(latest_per_key(parts, "order_id", ORDER_PRECEDENCE), merged, "order_id", ("order_id",))
+        deltas, merges = deltas[:-every] + [merged], merges[:-every] + [merges[-1] + 1]
+        _write_order_pointer(spark, root, {**meta, "deltas": deltas, "merges": merges})
 
 
 def changed_orders(prev: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -152,10 +168,10 @@ class OrderUpsert:
         winners.write.mode("overwrite").parquet(delta)
         if self.daily:
             self._update_daily(spark, meta, spark.read.schema(feeds.ORDER_FEED).parquet(delta), batch_id)
-        deltas = meta["deltas"] + [delta]
-        _write_order_pointer(spark, self.root, {**meta, "deltas": deltas, "batch_id": batch_id})
-        if len(deltas) >= self.compact_every:
-            compact_orders(spark, self.root)
+        merges = meta.get("merges", [0] * len(meta["deltas"]))
+        _write_order_pointer(spark, self.root, {
+            **meta, "deltas": meta["deltas"] + [delta], "merges": merges + [0], "batch_id": batch_id})
+        merge_deltas(spark, self.root, self.compact_every)
 
     def _update_daily(self, spark: SparkSession, meta: dict, winners: DataFrame, batch_id: int) -> None:
         totals, last = _state(spark, self.root, "daily_cells")

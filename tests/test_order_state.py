@@ -38,3 +38,17 @@ def test_compaction_changes_no_order(spark, scratch_dir, monkeypatch):
         assert stored(spark, scratch_dir) == before
     assert orders._order_pointer(spark, scratch_dir)["deltas"] == []
     assert before == rows_key(tuple(r) for r in history_jobs.fact_upsert(spark, data).collect())
+
+
+def test_a_record_is_rewritten_once_per_size_of_delta(spark, scratch_dir, monkeypatch):
+    data = tables_dir("sf0.001")
+    feed = feeds.orders(spark, data).withColumn("batch", F.pmod(F.hash("source_file"), F.lit(9))).cache()
+    written, write = [], writers.write_clustered
+    monkeypatch.setattr(writers, "write_clustered", lambda df, path, *args: written.append(path) or write(df, path, *args))
+    ingest = orders.OrderUpsert(scratch_dir, compact_every=3)
+    for batch in range(9):
+        ingest(feed.filter(feed.batch == batch), batch)
+    rewritten = sum(spark.read.parquet(path).count() for path in written)
+    assert rewritten <= 2 * feed.count()
+    assert len(orders._order_pointer(spark, scratch_dir)["deltas"]) == 1
+    assert stored(spark, scratch_dir) == rows_key(tuple(r) for r in history_jobs.fact_upsert(spark, data).collect())
