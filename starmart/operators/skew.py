@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 # A heavy key has more than this part of a task's even share of the rows, and is split into pieces of that size.
 PIECE = 1 / 4
+# So many ids take some 100 MB in a task's executor.
+SMALL_ROWS = 3_000_000
 
 
 def is_broadcast_size(table: DataFrame) -> bool:
@@ -24,6 +26,14 @@ def is_broadcast_size(table: DataFrame) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
+def small(keys: DataFrame) -> DataFrame:
+    """``keys``, a table of little more than ids, marked to be sent to every task unless it has too many rows for that.
+
+    The optimizer goes by file sizes and would rather move a large table than a few million ids.
+    """
+    return F.broadcast(keys) if keys.count() <= SMALL_ROWS else keys
+
+
 def heavy_keys(rows: DataFrame, key: str, tasks: int) -> DataFrame:
     """Keys that would fill much of one of ``tasks`` tasks, and the number of ``copies`` that splits them into small pieces.
 

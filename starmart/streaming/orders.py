@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import strict_date
 from starmart.operators.records import ORDER_PRECEDENCE, latest_per_key
+from starmart.operators.skew import small
 from starmart.sinks import writers
 from starmart.sources import feeds
 
@@ -180,7 +181,8 @@ class OrderUpsert:
         parts = _order_parts(spark, meta)
         prev = None
         if parts is not None:
-            touched = parts.join(winners.select("order_id"), "order_id", "left_semi")
+            # The few stored records of the batch's orders are found where they lie; the rest of the state isn't moved.
+            touched = parts.join(small(winners.select("order_id")), "order_id", "left_semi")
             prev = latest_per_key(touched, "order_id", ORDER_PRECEDENCE)
         changes = changed_orders(prev, winners)
         plus = changes.filter(F.col("new_date").isNotNull()).select(
