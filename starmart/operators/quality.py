@@ -79,10 +79,13 @@ def required_columns_report(spark: SparkSession, df: DataFrame, cols: Sequence[s
 def primary_key_violations(df: DataFrame, key: str, record_id: Sequence[str] = ("source_file", "line_no")) -> DataFrame:
     """Key values held by more than one stored row, with row and record counts.
 
-    A null key groups as one value. The aggregate combines map-side, so the
-    shuffle carries one partial row per key and task.
+    A null key groups as one value. Records are dealt out before they are
+    counted: nearly all are unique, so a task that counted those of its own
+    files first would only hold a row for each. The counts per record then
+    combine per key on both sides of the second shuffle.
     """
-    counted = df.groupBy(key).agg(
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counted = df.select(key, *record_id).repartition(tasks, key, *record_id).groupBy(key).agg(
         F.count(F.lit(1)).cast("long").alias("row_count"),
         F.count_distinct(*[F.col(c) for c in record_id]).cast("long").alias("distinct_records"),
     )

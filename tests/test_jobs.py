@@ -6,6 +6,7 @@ import pytest
 
 from compare import assert_same_rows
 from tables import duck, tables_dir
+from starmart.operators import quality
 from starmart.plans import checks, feed_jobs, history_jobs, reconcile
 
 CASES = [
@@ -55,3 +56,10 @@ def test_matches_statement(spark, folder, job, sql):
 def test_reconciliation(spark, folder, job, sql):
     data = tables_dir(folder)
     assert_same_rows(job(spark, data), duck(data), sql)
+
+
+def test_key_check_counts_no_records_before_dealing_them_out(spark):
+    """Counting in the tasks that read the files would hold a row in memory for nearly every record of a file."""
+    rows = spark.range(100).selectExpr("id AS order_id", "'a' AS source_file", "id AS line_no")
+    plan = quality.primary_key_violations(rows, "order_id")._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("Exchange hashpartitioning") > plan.rindex("HashAggregate")
