@@ -30,9 +30,10 @@ def stage_landed_files(spark: SparkSession, root: str) -> DataFrame:
     staged = zone_files(spark, root, "stage").select(*KEY, F.col("md5").alias("staged_md5"))
     action = F.when(F.col("staged_md5").isNull(), "copied").when(F.col("staged_md5") != F.col("md5"), "replaced").otherwise("kept")
     log = new_run_folder(spark, "stage_landed_files")
-    # What to do is settled before any file changes.
-    landed.drop("content").join(staged, KEY, "left").withColumn("action", action).write.partitionBy("run_date").parquet(log)
-    planned = spark.read.parquet(log)
+    # What to do is settled before any file changes. A run date's log is one file, however many tasks read the landed files.
+    plan = landed.drop("content").join(staged, KEY, "left").withColumn("action", action)
+    plan.repartition("run_date").write.partitionBy("run_date").parquet(log)
+    planned = spark.read.schema(plan.schema).parquet(log)
     target = F.concat(F.lit(f"{root.rstrip('/')}/stage/"), F.date_format("run_date", "yyyyMMdd"), F.lit("/"), F.col("file_name"))
     write_files(landed.join(planned.filter("action <> 'kept'").select("path"), "path", "left_semi").withColumn("target", target))
     after = zone_files(spark, root, "stage").select(*KEY, "bytes", "md5")
