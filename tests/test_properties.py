@@ -175,6 +175,17 @@ def test_upsert_into_published_table(spark, scratch_dir):
     assert _rows(got) == _rows(history_jobs.upsert_facts(None, feed))
 
 
+def test_full_cube_rolls_cells_up_where_they_are(spark):
+    fact = spark.sql("""
+        SELECT 2024 AS order_year, 1 AS order_qtr, DATE '2024-01-05' AS order_date, 'A' AS category, id AS product_id, 'N' AS region,
+               id % 10 AS customer_id, CAST(5 AS DECIMAL(12,2)) AS sales_amount, 3 AS quantity, CAST(1 AS DECIMAL(12,2)) AS unit_cost FROM range(100)""")
+    cells = cube.full_cube(fact)
+    # An Expand before the shuffle would send every order once per grouping.
+    assert "Expand" not in cells._jdf.queryExecution().executedPlan().toString()
+    assert cells.groupBy("calendar_depth", "product_depth", "customer_depth").count().count() == 36
+    assert cells.filter("calendar_depth = 0 AND product_depth = 0 AND customer_depth = 2").count() == 10
+
+
 def test_cube_sums_in_whole_units_match_decimal_sums(spark):
     # Small made-up fact with null costs, negative amounts and a repeated cell.
     rows = [
