@@ -5,7 +5,8 @@ product, decides how long the join takes. ``join_lookup`` counts the keys first.
 the rows is heavy: its rows are dealt over several numbered copies of its lookup rows. Rows without key are dealt
 out as well, because they match nothing and only need a place.
 
-A lookup table that the optimizer broadcasts needs none of this and is joined as it is.
+A lookup table that the optimizer broadcasts needs none of this and is joined as it is. So is one with few enough rows: the optimizer's
+estimate counts whole feed files, of which the lookup keeps one snapshot or one record per key.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 PIECE = 1 / 4
 # So many ids take some 100 MB in a task's executor.
 SMALL_ROWS = 3_000_000
+# So many lookup rows, an id with a few short values, take some 200 MB in an executor.
+LOOKUP_ROWS = 2_000_000
 
 
 def is_broadcast_size(table: DataFrame) -> bool:
@@ -26,6 +29,11 @@ def is_broadcast_size(table: DataFrame) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
+def may_broadcast(table: DataFrame) -> bool:
+    """Whether the session lets joins broadcast at all."""
+    return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold() >= 0
+
+
 def small(keys: DataFrame) -> DataFrame:
     """``keys``, a table of little more than ids, marked to be sent to every task unless it has too many rows for that.
 
@@ -60,6 +68,8 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, row_id: str, count
     matches = (F.col(key) == F.col("_lookup_key")) & (F.lit(True) if condition is None else condition)
     if is_broadcast_size(lookup):
         return rows.join(lookup, matches, "left").drop("_lookup_key")
+    if may_broadcast(lookup) and lookup.count() <= LOOKUP_ROWS:
+        return rows.join(F.broadcast(lookup), matches, "left").drop("_lookup_key")
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     heavy = heavy_keys((rows if counted is None else counted).select(key), key, tasks)
     known = heavy.select(F.col(key).alias("_heavy_key"), "copies")

@@ -42,6 +42,18 @@ def test_join_keeps_rows_and_spreads_heavy_keys(spark, without_broadcast):
     assert plain.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] > 2 * 40_000 / 8
 
 
+def test_lookup_with_few_rows_is_broadcast_whatever_its_files_weigh(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    try:
+        lookup = spark.range(4900).select(F.col("id").alias("customer_id"), (F.col("id") * 2).alias("value"))
+        joined = skew.join_lookup(orders(spark), lookup, "customer_id", "order_id")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+        assert joined.count() == 40_000
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_number_of_heavy_keys_is_bounded(spark):
     heavy = skew.heavy_keys(orders(spark).select("customer_id"), "customer_id", 8)
     assert {r["customer_id"]: r["copies"] for r in heavy.collect()}.keys() == {1, 2, 3}
