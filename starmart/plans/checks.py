@@ -159,30 +159,35 @@ QUARANTINE_RULES = (
 )
 
 
+def unknown_keys(feed: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """Keys in a feed that ``known`` lacks, once each."""
+    return feed.filter(F.col(key).isNotNull()).select(key).distinct().join(known.select(key), key, "left_anti")
+
+
 def classify_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current orders with ``reasons``: every quarantine rule each one breaks.
 
-    Known keys are looked up in the distinct keys of each feed.
+    Orders are joined with the keys that no customer or product record has. Those are few, so the orders stay where they are.
     """
     feed = feeds.orders(spark, tables_dir)
     orders = latest_per_key(feed, "order_id", ORDER_PRECEDENCE)
-    cust = feeds.customers(spark, tables_dir).select("customer_id").distinct().withColumn("_cust_known", F.lit(True))
-    prod = feeds.products(spark, tables_dir).select("product_id").distinct().withColumn("_prod_known", F.lit(True))
+    cust = unknown_keys(feed, feeds.customers(spark, tables_dir), "customer_id").withColumn("_cust_unknown", F.lit(True))
+    prod = unknown_keys(feed, feeds.products(spark, tables_dir), "product_id").withColumn("_prod_unknown", F.lit(True))
     joined = join_lookup(orders, cust, "customer_id", "order_id", feed)
     joined = join_lookup(joined, prod, "product_id", "order_id", feed)
     tests = {
         "bad_date": strict_date("order_date").isNull(),
         "missing_customer": F.col("customer_id").isNull(),
-        "unknown_customer": F.col("customer_id").isNotNull() & F.col("_cust_known").isNull(),
+        "unknown_customer": F.col("_cust_unknown").isNotNull(),
         "missing_product": F.col("product_id").isNull(),
-        "unknown_product": F.col("product_id").isNotNull() & F.col("_prod_known").isNull(),
+        "unknown_product": F.col("_prod_unknown").isNotNull(),
         "missing_quantity": F.col("quantity").isNull(),
         "negative_quantity": F.coalesce(F.col("quantity") < 0, F.lit(False)),
         "missing_amount": F.col("sales_amount").isNull(),
         "negative_amount": F.coalesce(F.col("sales_amount") < 0, F.lit(False)),
     }
     flagged = F.array(*[F.when(tests[r], F.lit(r)) for r in QUARANTINE_RULES])
-    return joined.withColumn("reasons", F.filter(flagged, lambda x: x.isNotNull())).drop("_cust_known", "_prod_known")
+    return joined.withColumn("reasons", F.filter(flagged, lambda x: x.isNotNull())).drop("_cust_unknown", "_prod_unknown")
 
 
 def quarantine_bad_orders(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -54,6 +54,15 @@ def test_lookup_with_few_rows_is_broadcast_whatever_its_files_weigh(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_quarantine_moves_orders_once(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    try:
+        plan = checks.classify_orders(spark, tables_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "ShuffledHashJoin LeftOuter" not in plan.replace("[", " ") and plan.count("BroadcastHashJoin") >= 2
+
+
 def test_number_of_heavy_keys_is_bounded(spark):
     heavy = skew.heavy_keys(orders(spark).select("customer_id"), "customer_id", 8)
     assert {r["customer_id"]: r["copies"] for r in heavy.collect()}.keys() == {1, 2, 3}
