@@ -243,12 +243,20 @@ def step_starts(run_dates: list, step: str) -> list[list]:
     return list(groups.values())
 
 
+# The feed, key and precedence of the tables that hold the latest record per key.
+STATES = {
+    "order_state": ("orders", "order_id", ORDER_PRECEDENCE),
+    "customer_state": ("customers", "customer_id", CUSTOMER_PRECEDENCE),
+}
+
+
 def backfill(spark: SparkSession, tables_dir: str, root: str, step: str = "day",
              stop_after: int | None = None) -> DataFrame:
     """Replay the feeds run date by run date into published state tables.
 
-    Each step merges the files of its run dates that were not loaded before into the previous state: orders and
-    customers keep their latest record per key, and each product snapshot is merged into the type-2 history at its run date.
+    Each step loads the files of its run dates that were not loaded before. It adds their latest order and customer records to
+    the state, so it costs its own size and not that of what earlier steps loaded, and merges each product snapshot into the type-2
+    history at its run date. At the end the additions are folded into one record per key.
     The list of loaded files is published together with the state, so a rerun resumes where the last one stopped, and a file that
     landed after its run date was replayed still gets in. The merges make the result independent of how dates are grouped
     into steps. ``stop_after`` ends the run after that many steps (to exercise resuming).
@@ -258,22 +266,33 @@ def backfill(spark: SparkSession, tables_dir: str, root: str, step: str = "day",
     files = reduce(DataFrame.union, [feed_files(feed, name) for name, feed in frames.items()])
     loaded = _published_or_none(spark, root, "loaded_files")
     waiting = files if loaded is None else files.join(loaded, loaded.columns, "left_anti")
+    # The list of files is kept, because finding it takes a pass over all feeds. It is short and needs few partitions.
+    waiting = waiting.coalesce(spark.sparkContext.defaultParallelism).persist()
     dates = [r[0] for r in waiting.select("run_date").distinct().collect()]
     for group in step_starts(dates, step)[:stop_after]:
         loaded = _published_or_none(spark, root, "loaded_files")
-        new = waiting.filter(F.col("run_date").between(F.lit(group[0]), F.lit(group[-1])))
-        state = {"loaded_files": new if loaded is None else loaded.unionByName(new)}
-        for table, feed, key, precedence in (("order_state", "orders", "order_id", ORDER_PRECEDENCE),
-                                             ("customer_state", "customers", "customer_id", CUSTOMER_PRECEDENCE)):
-            before, records = _published_or_none(spark, root, table), only_from(frames[feed], new, feed)
-            state[table] = latest_per_key(records if before is None else before.unionByName(records), key, precedence)
+        in_step = F.col("run_date").between(F.lit(group[0]), F.lit(group[-1]))
+        new = waiting.filter(in_step)
+        state = {"loaded_files": new}
+        for table, (feed, key, precedence) in STATES.items():
+            state[table] = latest_per_key(only_from(frames[feed].filter(in_step), new, feed), key, precedence)
         snapshots = sorted(r[0] for r in new.filter("feed = 'products'").select("run_date").distinct().collect())
         if snapshots:
             state["dim_product_scd2"] = _history_with(spark, tables_dir, root, loaded, snapshots).select(*history_jobs.HISTORY_OUT)
         publish_star_state(spark, state, root, group[-1].strftime("%Y%m%d"))
+    waiting.unpersist()
+    fold_state(spark, root)
     return backfill_fact(spark, root)
 
 
+def fold_state(spark: SparkSession, root: str) -> None:
+    """Replace the additions to the state tables by one folder with the latest record per key."""
+    added = {table: latest_per_key(writers.read_published(spark, root, table), key, precedence)
+             for table, (_, key, precedence) in STATES.items() if len(writers.current_folders(spark, root, table)) > 1}
+    if added:
+        writers.publish(spark, added, root, "folded")
+
+
 def _history_with(spark: SparkSession, tables_dir: str, root: str, loaded: DataFrame | None, snapshots: list) -> DataFrame:
     """The published product history with more snapshots merged in; rebuilt when one of them is not newer than those it has."""
     hist = _published_or_none(spark, root, "dim_product_scd2")
@@ -290,12 +309,11 @@ def _history_with(spark: SparkSession, tables_dir: str, root: str, loaded: DataF
 
 
 def publish_star_state(spark: SparkSession, state: dict[str, DataFrame], root: str, run_id: str) -> None:
-    writers.publish(spark, state, root, run_id, layouts={"dim_product_scd2": HISTORY_LAYOUT})
+    writers.publish(spark, state, root, run_id, {"dim_product_scd2": HISTORY_LAYOUT}, appended=("loaded_files", *STATES))
 
 
 def _published_or_none(spark: SparkSession, root: str, table: str) -> DataFrame | None:
-    location = writers.current_location(spark, root, table)
-    return spark.read.parquet(location) if location else None
+    return writers.read_published(spark, root, table) if writers.current_folders(spark, root, table) else None
 
 
 def backfill_fact(spark: SparkSession, root: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import decimal
 import os
 import uuid
 
@@ -119,6 +121,36 @@ def test_backfill_resumes_and_matches_batch(spark, scratch_dir):
         [tuple(r) for r in history_jobs.product_history(spark, data).collect()])
 
 
+def test_backfill_step_writes_its_own_records_only(spark, scratch_dir, monkeypatch):
+    # Made-up feeds: five quarters with ten orders each, of which the first is corrected in every quarter.
+    data = f"{scratch_dir}/feeds"
+    days = [dt.date(2023 + q // 4, 1 + q % 4 * 3, 1) for q in range(5)]
+
+    def land(table, schema, name, rows):
+        rows = [(*row, day, f"{name}_{day:%Y%m%d}.csv", line, dt.datetime(day.year, day.month, 2, tzinfo=dt.timezone.utc))
+                for q, day in enumerate(days) for line, row in enumerate(rows(q, day), 1)]
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{data}/{table}.parquet")
+
+    money = decimal.Decimal("9.50")
+    land("order_feed", feeds.ORDER_FEED, "sales", lambda q, day: [(q * 10 + i if i else 0, str(day), 1, 1, q, money) for i in range(10)])
+    land("customer_feed", feeds.CUSTOMER_FEED, "customer", lambda q, day: [(1, f"q{q}@example.org", "EU", 0)])
+    land("product_feed", feeds.PRODUCT_FEED, "product", lambda q, day: [(1, "Kitchen", money + q)])
+    written, write = [], writers.write_version
+    monkeypatch.setattr(writers, "write_version", lambda *args: written.append(write(*args)) or written[-1])
+    with monkeypatch.context() as stopped, pytest.raises(OSError, match="stopped"):
+        stopped.setattr(pipeline, "fold_state", lambda *_: (_ for _ in ()).throw(OSError("stopped")))
+        pipeline.backfill(spark, data, scratch_dir, step="quarter")
+    want = rows_key([tuple(r) for r in history_jobs.fact_upsert(spark, data).collect()])
+    assert rows_key([tuple(r) for r in pipeline.backfill_fact(spark, scratch_dir).collect()]) == want
+    final = pipeline.backfill(spark, data, scratch_dir, step="quarter")
+    assert rows_key([tuple(r) for r in final.collect()]) == want
+    assert writers.read_published(spark, scratch_dir, "order_state").count() == len(want)
+    # Every record is written at most once by the steps and once by the fold.
+    states = [tables["order_state"] for tables in written if "order_state" in tables]
+    stored = sum(spark.read.parquet(state).count() for state in states)
+    assert len(states) == 6 and stored <= 2 * feeds.orders(spark, data).count()
+
+
 def test_backfill_loads_files_that_land_later(spark, scratch_dir):
     """The feeds first lack two order files and a product file of run dates that are replayed already."""
     import shutil
