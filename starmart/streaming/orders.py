@@ -19,10 +19,10 @@ that stream:
   the same merge: for every order a batch changes it retracts the replaced
   version's contribution and adds the new one, so corrections and late rows
   of any age update earlier days without rescanning the fact.
-* ``start_quality_monitor`` is a pure streaming aggregation: exact copies are
-  dropped within a watermark on the landing time (copies share a file and
-  therefore a landing time, so state stays bounded), then violation counts
-  are kept per run date in the state store.
+* ``start_quality_monitor`` adds each batch's violation counts to those kept
+  per run date. Exact copies count once, whenever they arrive: the line
+  numbers counted so far are stored by source file, and looked up only for
+  files that come again.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import strict_date
-from starmart.operators.records import ORDER_PRECEDENCE, latest_per_key
+from starmart.operators.records import ORDER_PRECEDENCE, RECORD_ID, distinct_records, latest_per_key
 from starmart.operators.skew import small
 from starmart.sinks import writers
 from starmart.sources import feeds
@@ -232,39 +232,58 @@ def daily_sales(spark: SparkSession, root: str) -> DataFrame:
 QUALITY_COLUMNS = ("records", "bad_date", "null_customer", "null_product", "negative_quantity", "negative_amount")
 
 
-def quality_counts(records: DataFrame) -> DataFrame:
-    """Per run date: distinct records and violation counts, as a streaming aggregation.
+def quality_flags(records: DataFrame) -> DataFrame:
+    """One row per distinct record: its file, line and run date, and 1 or 0 for each count it adds to."""
+    flags = {
+        "records": F.lit(True),
+        "bad_date": strict_date("order_date").isNull(),
+        "null_customer": F.col("customer_id").isNull(),
+        "null_product": F.col("product_id").isNull(),
+        "negative_quantity": F.coalesce(F.col("quantity") < 0, F.lit(False)),
+        "negative_amount": F.coalesce(F.col("sales_amount") < 0, F.lit(False)),
+    }
+    flagged = records.select(*RECORD_ID, "run_date", *[flag.cast("long").alias(c) for c, flag in flags.items()])
+    return distinct_records(flagged)
 
-    There is no watermark: a file counts however late it lands. The state keeps the key of every record.
-    """
-    distinct = records.dropDuplicates(["source_file", "line_no"])
-    return distinct.groupBy("run_date").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count_if(strict_date("order_date").isNull()).alias("bad_date"),
-        F.count_if(F.col("customer_id").isNull()).alias("null_customer"),
-        F.count_if(F.col("product_id").isNull()).alias("null_product"),
-        F.count_if(F.col("quantity") < 0).alias("negative_quantity"),
-        F.count_if(F.col("sales_amount") < 0).alias("negative_amount"),
-    )
 
+class QualityCounts:
+    """foreachBatch handler adding the violations of each batch's new records to the counts per run date.
 
-class PublishSnapshot:
-    """foreachBatch handler publishing a complete-mode result per batch."""
+    The counts are published last, so a batch that was stopped on the way is counted from the start again. There is no watermark: a file counts
+    however late it lands. A batch looks only through the list of files counted before, and through their records only if some come again.
+    """
 
-    def __init__(self, root: str, table: str):
-        self.root, self.table = root, table
+    def __init__(self, root: str):
+        self.root = root
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        _, last = _state(batch.sparkSession, self.root, self.table)
-        if batch_id > last:
-            _publish(batch.sparkSession, batch, self.root, self.table, batch_id)
+        spark, table = batch.sparkSession, "quality_by_run_date"
+        totals, last = _state(spark, self.root, table)
+        if batch_id <= last:
+            return
+        records, files = (f"{self.root.rstrip('/')}/{name}" for name in ("quality_records", "quality_files"))
+        flagged = quality_flags(batch)
+        if totals is not None:
+            earlier = F.col("batch") <= last
+            again = spark.read.parquet(files).filter(earlier).select("source_file").join(
+                batch.select("source_file").distinct(), "source_file", "left_semi")
+            if not again.isEmpty():
+                counted = spark.read.parquet(records).filter(earlier).select(*RECORD_ID)
+                flagged = flagged.join(counted.join(small(again), "source_file", "left_semi"), list(RECORD_ID), "left_anti")
+        flagged.write.mode("overwrite").parquet(f"{records}/batch={batch_id}")
+        new = spark.read.schema(flagged.schema).parquet(f"{records}/batch={batch_id}")
+        new.select("source_file").distinct().write.mode("overwrite").parquet(f"{files}/batch={batch_id}")
+        counts = new.select("run_date", *QUALITY_COLUMNS)
+        if totals is not None:
+            counts = counts.unionByName(totals)
+        counts = counts.groupBy("run_date").agg(*[F.sum(c).alias(c) for c in QUALITY_COLUMNS])
+        _publish(spark, counts, self.root, table, batch_id)
 
 
 def start_quality_monitor(spark: SparkSession, landing_dir: str, root: str, checkpoint: str,
                           available_now: bool = True):
     """Start the per-run-date violation counter; each trigger publishes the updated counts."""
-    counts = quality_counts(order_records(spark, landing_dir))
-    writer = counts.writeStream.outputMode("complete").foreachBatch(PublishSnapshot(root, "quality_by_run_date"))
+    writer = order_records(spark, landing_dir).writeStream.foreachBatch(QualityCounts(root))
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
