@@ -34,6 +34,7 @@ from starmart.plans.common import WITH_FACTS
 from starmart.session import new_run_folder, work_root
 from starmart.sinks import writers
 from starmart.sources import feeds
+from starmart.streaming.orders import fact_view
 
 log = logging.getLogger(__name__)
 
@@ -319,7 +320,8 @@ def _published_or_none(spark: SparkSession, root: str, table: str) -> DataFrame
 def backfill_fact(spark: SparkSession, root: str) -> DataFrame:
     """The fact rows of the replayed state: per order its latest record, date parsed."""
     state = writers.read_published(spark, root, "order_state")
-    return history_jobs.fact_rows(state)
+    # A single folder holds one record per order already.
+    return history_jobs.fact_rows(state) if len(writers.current_folders(spark, root, "order_state")) > 1 else fact_view(state)
 
 
 def backfill_run_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
