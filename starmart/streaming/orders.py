@@ -86,9 +86,14 @@ def _order_parts(spark: SparkSession, meta: dict) -> DataFrame | None:
 
 
 def order_state(spark: SparkSession, root: str) -> DataFrame | None:
-    """The current order records: per order_id the highest-precedence record of base and deltas."""
-    parts = _order_parts(spark, _order_pointer(spark, root))
-    return None if parts is None else latest_per_key(parts, "order_id", ORDER_PRECEDENCE)
+    """The current order records: per order_id the highest-precedence record of base and deltas.
+
+    The base and each delta hold one record per order, so a single one of them is read as it is.
+    """
+    meta = _order_pointer(spark, root)
+    parts = _order_parts(spark, meta)
+    one = bool(meta["base"]) + len(meta["deltas"]) == 1
+    return parts if parts is None or one else latest_per_key(parts, "order_id", ORDER_PRECEDENCE)
 
 
 def compact_orders(spark: SparkSession, root: str) -> None:

@@ -52,3 +52,13 @@ def test_a_record_is_rewritten_once_per_size_of_delta(spark, scratch_dir, monkey
     assert rewritten <= 2 * feed.count()
     assert len(orders._order_pointer(spark, scratch_dir)["deltas"]) == 1
     assert stored(spark, scratch_dir) == rows_key(tuple(r) for r in history_jobs.fact_upsert(spark, data).collect())
+
+
+def test_a_compacted_state_is_read_without_a_shuffle(spark, scratch_dir):
+    feed = feeds.orders(spark, tables_dir("odd")).withColumn("batch", F.pmod(F.hash("source_file"), F.lit(2)))
+    ingest = orders.OrderUpsert(scratch_dir, compact_every=100)
+    for batch in range(2):
+        ingest(feed.filter(feed.batch == batch), batch)
+    assert "Exchange" in orders.ingested_fact(spark, scratch_dir)._jdf.queryExecution().executedPlan().toString()
+    orders.compact_orders(spark, scratch_dir)
+    assert "Exchange" not in orders.ingested_fact(spark, scratch_dir)._jdf.queryExecution().executedPlan().toString()
