@@ -20,7 +20,7 @@ from starmart.functions.text import normalize_email, vip_flag
 from starmart.operators import history
 from starmart.operators.enrich import enrich_customer, enrich_product, with_calendar, with_gross_margin
 from starmart.operators.records import latest_per_key
-from starmart.operators.skew import join_lookup
+from starmart.operators.skew import join_lookup, small
 from starmart.plans import history_jobs
 from starmart.session import new_run_folder
 from starmart.sinks import writers
@@ -57,7 +57,9 @@ def winners(records: DataFrame, known: DataFrame | None, key: str, order: tuple[
     latest = latest_per_key(records.filter(F.col(key).isNotNull()), key, order)
     if known is None:
         return latest.withColumn("known", F.lit(None))
-    met = known.join(latest.select(key), key, "left_semi").select(F.col(key), F.struct("*").alias("known"))
+    # Few known rows have new records. Their keys are found first, so that all other rows stay where they are.
+    met = known.select(key).join(records.select(key), key, "left_semi")
+    met = known.join(small(met), key, "left_semi").select(F.col(key), F.struct("*").alias("known"))
     return latest.join(met, key, "left").filter(F.col("known").isNull() | (rank(order) > rank(order, "known.")))
 
 
@@ -106,25 +108,30 @@ def refresh(spark: SparkSession, root: str, orders: DataFrame, customers: DataFr
     loads the whole star. Records without key are left out. Repeating a refresh changes nothing and returns no rows.
     """
     fact, dim, lookup = current_fact(spark, root), stored(spark, root, "dim_customer"), stored(spark, root, "product_lookup")
-    work, tables = new_run_folder(spark, "star_refresh"), {}
+    work, tables, versions = new_run_folder(spark, "star_refresh"), {}, {}
 
     def written(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(f"{work}/{name}")
         return spark.read.schema(df.schema).parquet(f"{work}/{name}")
 
+    def stage(df: DataFrame, name: str) -> None:
+        """Write a table's next version, once and for good; readers see it when all tables are switched."""
+        versions.update(writers.write_version({name: df}, root, "refresh"))
+        tables[name] = spark.read.schema(df.schema).parquet(versions[name])
+
     customer = winners(customers, dim, "customer_id", CUSTOMER_RANK).withColumns({
         "email": normalize_email("email"), "is_vip": vip_flag("is_vip")})
     customer = written(customer.select("customer_id", "email", "region", "is_vip", *CUSTOMER_RANK,
                                        differs(("region", "is_vip"), "known").alias("moved")) if dim is not None else
                        customer.select("customer_id", "email", "region", "is_vip", *CUSTOMER_RANK, F.lit(True).alias("moved")), "customers")
-    tables["dim_customer"] = written(replaced(dim, customer.drop("moved"), "customer_id"), "dim_customer")
+    stage(replaced(dim, customer.drop("moved"), "customer_id"), "dim_customer")
 
     newer = refreshed_products(products, lookup)
     if newer is not None:
-        tables["product_lookup"] = written(newer, "product_lookup")
+        stage(newer, "product_lookup")
     if not products.isEmpty():
         applied = lookup and lookup.agg(F.max("run_date")).first()[0]
-        tables["dim_product_scd2"] = refreshed_history(stored(spark, root, "dim_product_scd2"), products, all_products, applied)
+        stage(refreshed_history(stored(spark, root, "dim_product_scd2"), products, all_products, applied), "dim_product_scd2")
     costs = tables.get("product_lookup", lookup)
 
     order = winners(orders.withColumn("order_date", strict_date("order_date")), fact, "order_id", ORDER_RANK)
@@ -142,7 +149,7 @@ def refresh(spark: SparkSession, root: str, orders: DataFrame, customers: DataFr
     rows = with_gross_margin(rows)
     columns = ["order_id", *FACT_VALUES, *ORDER_RANK]
     if fact is None:
-        tables["fact_sales"] = written(rows.select(*columns), "fact")
+        stage(rows.select(*columns), "fact_sales")
         no_row = F.lit(None).cast(tables["fact_sales"].schema)
         changes = tables["fact_sales"].withColumns({"change": F.lit("inserted"), "known": no_row})
     else:
@@ -150,13 +157,12 @@ def refresh(spark: SparkSession, root: str, orders: DataFrame, customers: DataFr
         seen = written(rows.select(*columns, change.alias("change"), "known"), "changes")
         changes = seen.filter("change IS NOT NULL")
         # A stronger record with equal values is no change, but later records are weighed against it.
-        delta = written(replaced(stored(spark, root, "fact_changes"), seen.select(*columns), "order_id"), "delta")
-        base = stored(spark, root, "fact_sales")
+        stage(replaced(stored(spark, root, "fact_changes"), seen.select(*columns), "order_id"), "fact_changes")
+        base, delta = stored(spark, root, "fact_sales"), tables["fact_changes"]
         if delta.count() > FOLD_FROM * base.count():
-            tables["fact_sales"] = base.join(delta, "order_id", "left_anti").unionByName(delta)
-            delta = delta.limit(0)
-        tables["fact_changes"] = delta
-    writers.publish(spark, tables, root, "refresh")
+            stage(base.join(delta, "order_id", "left_anti").unionByName(delta), "fact_sales")
+            stage(delta.limit(0), "fact_changes")
+    writers.switch(spark, root, "refresh", versions)
     return changes
 
 

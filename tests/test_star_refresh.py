@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 
@@ -34,3 +35,24 @@ def test_any_split_gives_the_same_star(spark, scratch_dir):
     assert star_refresh.refresh_landed(spark, data, f"{scratch_dir}/split", cuts[-2], None).count() == 0
     assert stars(spark, f"{scratch_dir}/split") == want
     assert want[2] == rows_key([tuple(r[c] for c in sorted(history_jobs.HISTORY_OUT)) for r in history_jobs.product_history(spark, data).collect()])
+
+
+def test_a_first_load_writes_each_table_once(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(star_refresh, "new_run_folder", lambda *args: f"{scratch_dir}/work")
+    star_refresh.refresh_landed(spark, tables_dir("sf0.001"), f"{scratch_dir}/star", None, None)
+    assert os.listdir(f"{scratch_dir}/work") == ["customers"]
+
+
+def test_rows_without_new_records_are_not_shuffled(spark):
+    known = spark.createDataFrame([(n, 1, "old") for n in range(50)], "id long, version int, value string")
+    new = spark.createDataFrame([(7, 2, "new"), (8, 0, "late"), (99, 1, "first"), (None, 3, "no key")], known.schema)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = star_refresh.winners(new, known, "id", ("version",))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        rows = {r["id"]: r["known"] and r["known"]["value"] for r in found.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert rows == {7: "old", 99: None}
+    assert "LeftSemi, BuildRight" in plan
